@@ -1,0 +1,65 @@
+"""Joining per-group statistics back onto rows without a hot-group straggler.
+
+A group statistic (a median, a count) is computed with a partial aggregate,
+which already combines rows map-side. Attaching it back to every row is a
+join on the group key, and a plain shuffle join sends all rows of one group
+to one task. One SKU can hold a large share of all quotes every day, so the
+join splits such groups:
+
+* A group is *hot* when it holds at least ``max(min_hot_rows,
+  total_rows / max_hot_groups)`` rows. At most ``max_hot_groups`` groups can
+  qualify, so the hot-key list has a proven size bound and is broadcast.
+* A hot group's rows are spread over ``ceil(rows / rows_per_split)`` splits by
+  a hash of the ``spread`` columns, and its statistics row is replicated once
+  per split; ordinary groups use split 0.
+
+The result carries ``_split``. Because ``_split`` is a function of the spread
+columns, a later window or aggregate keyed on ``keys + _split + spread``
+groups exactly as on ``keys + spread`` and reuses the join's partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SPLIT = "_split"
+
+
+def join_group_stats(
+    rows: DataFrame,
+    stats: DataFrame,
+    keys: Sequence[str],
+    count_col: str,
+    spread: Sequence[str],
+    *,
+    max_hot_groups: int = 10_000,
+    min_hot_rows: int = 2_000_000,
+    rows_per_split: int = 1_000_000,
+) -> DataFrame:
+    """Inner-join ``stats`` (one row per non-null ``keys``) onto ``rows``."""
+    keys = list(keys)
+    total = stats.agg(F.sum(count_col)).scalar()
+    threshold = F.greatest(F.lit(float(min_hot_rows)), total / F.lit(float(max_hot_groups)))
+    hot = stats.filter(F.col(count_col) >= threshold).select(
+        *keys, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")
+    )
+    split_of_row = F.coalesce(
+        F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_splits")), F.lit(0)
+    ).cast("int")
+    tagged = (
+        rows.join(F.broadcast(hot), keys, "left")
+        .withColumn(SPLIT, split_of_row)
+        .drop("_splits")
+    )
+    replicated = (
+        stats.join(F.broadcast(hot), keys, "left")
+        .withColumn(
+            SPLIT,
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)),
+        )
+        .drop("_splits")
+    )
+    return tagged.join(replicated, keys + [SPLIT], "inner")
