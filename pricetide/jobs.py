@@ -10,9 +10,24 @@ Parameters default to the tables' calendar: quotes and basket prices cover
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from pricetide.operators import cleaning, indices, reports, summaries
-from pricetide.sources import read_price_quotes
+from pyspark.sql import functions as F
+
+from pricetide.operators import (
+    approx,
+    basket,
+    cleaning,
+    indices,
+    models,
+    quality,
+    reports,
+    summaries,
+)
+from pricetide.sources import (
+    read_basket_categories,
+    read_basket_prices,
+    read_basket_products,
+    read_price_quotes,
+)
 
 BASE_DATE = "2024-03-01"
 LAST_DATE = "2024-05-29"
@@ -177,3 +192,148 @@ def monthly_index_summary(spark: SparkSession, folder: str) -> DataFrame:
 def promo_day_summary(spark: SparkSession, folder: str) -> DataFrame:
     sku, cat, ovr = _summaries(spark, folder)
     return reports.promo_day_summary(ovr, indices.compute_indices(sku, cat, BASE_DATE)["overall"])
+
+
+# Fixed basket ---------------------------------------------------------------
+
+def _basket(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return basket.compute_basket(
+        read_basket_categories(spark, folder),
+        read_basket_products(spark, folder),
+        read_basket_prices(spark, folder),
+        BASE_DATE,
+    )
+
+
+def leaf_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.leaf_categories(read_basket_categories(spark, folder))
+
+
+def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.latest_per_key(read_basket_products(spark, folder))
+
+
+def basket_members(spark: SparkSession, folder: str) -> DataFrame:
+    return _basket(spark, folder)["members"]
+
+
+def basket_base_prices(spark: SparkSession, folder: str) -> DataFrame:
+    b = _basket(spark, folder)
+    return basket.basket_base_prices(
+        b["members"], basket.dated_prices(read_basket_prices(spark, folder)), BASE_DATE
+    )
+
+
+def basket_relatives(spark: SparkSession, folder: str) -> DataFrame:
+    return _basket(spark, folder)["relatives"]
+
+
+def basket_category_index(spark: SparkSession, folder: str) -> DataFrame:
+    return _basket(spark, folder)["category"]
+
+
+def basket_index_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.basket_index_by_level(
+        _basket(spark, folder)["category"], read_basket_categories(spark, folder)
+    )
+
+
+def category_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.category_ancestry(read_basket_categories(spark, folder))
+
+
+def read_dated_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.dated_prices(read_basket_prices(spark, folder))
+
+
+def index_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    sales_weighted = _indices(spark, folder)["overall"].select(
+        "date", F.col("index").alias("sales_weighted")
+    )
+    fixed = _basket(spark, folder)["index"].select("date", F.col("index").alias("basket"))
+    return sales_weighted.join(fixed, "date", "full").select(
+        "date", "sales_weighted", "basket", (F.col("basket") - F.col("sales_weighted")).alias("gap")
+    )
+
+
+# Data quality ---------------------------------------------------------------
+
+# Top categories and marketplaces the quote feed is expected to carry.
+KNOWN_CATEGORIES = (
+    "休闲零食",
+    "办公设备",
+    "厨卫电器",
+    "宠物生活",
+    "家居清洁",
+    "户外装备",
+    "护肤彩妆",
+    "数码通讯",
+    "母婴用品",
+    "男女服饰",
+)
+KNOWN_PLATFORMS = ("星河商城", "橙子拼团", "青禾优选")
+
+
+def audit_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_quotes(
+        read_price_quotes(spark, folder), BASE_DATE, LAST_DATE, KNOWN_CATEGORIES, KNOWN_PLATFORMS
+    )
+
+
+def sku_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_price_quotes(spark, folder)
+    return quality.sku_coverage(raw, cleaning.clean_quotes(raw))
+
+
+def duplicate_quote_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_quote_groups(read_price_quotes(spark, folder))
+
+
+def late_quote_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_quote_report(read_price_quotes(spark, folder))
+
+
+def skus_without_base(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.skus_without_base(_summaries(spark, folder)[0], BASE_DATE)
+
+
+def sku_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sku_coverage_gaps(_summaries(spark, folder)[0])
+
+
+def sku_price_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.sku_price_carry_forward(_clean(spark, folder))
+
+
+# Approximate aggregates -------------------------------------------------------
+
+
+def approx_sku_median_price(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sku_median_price(read_price_quotes(spark, folder))
+
+
+def approx_distinct_shops(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_shops(_clean(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_price_quantiles(_clean(spark, folder))
+
+
+# Models ---------------------------------------------------------------------
+
+
+def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return models.category_price_elasticity(_summaries(spark, folder)[0])
+
+
+def promo_uplift_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.promo_uplift_model(_summaries(spark, folder)[0])
+
+
+def overall_index_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.overall_index_forecast(_indices(spark, folder)["overall"])
+
+
+def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return models.quote_anomaly_scores(read_price_quotes(spark, folder))

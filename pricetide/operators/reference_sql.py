@@ -212,3 +212,227 @@ SKU_COVERAGE = _CHAIN + """
 SELECT r.n AS skus_raw, c.n AS skus_clean, c.n / r.n AS ratio, c.n / r.n >= 0.8 AS passed
 FROM (SELECT count(DISTINCT sku_id) AS n FROM price_quotes) r,
      (SELECT count(DISTINCT sku_id) AS n FROM clean) c"""
+
+SALES_SHARE = _CHAIN + """
+SELECT date, 'sku' AS level, category_l1 AS parent, sku_id AS member, product_name,
+       total_sales / nullif(sum(total_sales) OVER (PARTITION BY date, category_l1), 0) AS share
+FROM sku_daily
+UNION ALL
+SELECT date, 'category', 'ALL', category, NULL,
+       total_sales / nullif(sum(total_sales) OVER (PARTITION BY date), 0)
+FROM category_daily"""
+
+CATEGORY_INDEX_MATCHED_ONLY = _CHAIN + f""",
+m0 AS (
+  SELECT date, category_l1 AS category,
+         coalesce(round_even(CAST(sum(CASE WHEN index IS NOT NULL THEN
+                    CAST(index AS DECIMAL(18,2)) * CAST(total_sales AS DECIMAL(18,0)) END) * 100 AS DOUBLE)
+                  / nullif(CAST(sum(CASE WHEN index IS NOT NULL THEN total_sales END) AS DOUBLE), 0), 0) / 100 + 0.0, 0.0) AS index
+  FROM sku_index GROUP BY ALL
+),
+m1 AS (SELECT *, lag(index) OVER (PARTITION BY category ORDER BY date) AS prev FROM m0)
+SELECT date, category, index, prev, {_CHANGE} AS change_pct FROM m1"""
+
+CATEGORY_TOP_MOVERS = _CHAIN + """,
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY date, category_l1 ORDER BY change_pct DESC, sku_id, product_name, base_price) AS up,
+    row_number() OVER (PARTITION BY date, category_l1 ORDER BY change_pct ASC, sku_id, product_name, base_price) AS down
+  FROM sku_index WHERE date <> DATE '2024-03-01'
+)
+SELECT date, category_l1, 'up' AS direction, CAST(up AS INTEGER) AS rank, sku_id, product_name, index, change_pct
+FROM ranked WHERE up <= 5
+UNION ALL
+SELECT date, category_l1, 'down', CAST(down AS INTEGER), sku_id, product_name, index, change_pct
+FROM ranked WHERE down <= 5"""
+
+INDEX_TREND = _CHAIN + "\nSELECT date, index AS index_value, change_pct FROM overall_index"
+
+CATEGORY_RANKING = _CHAIN + """
+SELECT category AS dimension_value, index AS index_value, change_pct FROM category_index
+WHERE date = DATE '2024-05-29' ORDER BY change_pct DESC, category COLLATE "C" LIMIT 10"""
+
+CATEGORY_TOP_SKUS = _CHAIN + """
+SELECT date, sku_id, product_name, avg_price, total_sales FROM sku_daily
+WHERE category_l1 = '数码通讯' AND date = DATE '2024-05-29'
+ORDER BY total_sales DESC, sku_id COLLATE "C", product_name COLLATE "C" LIMIT 20"""
+
+SKU_INDEX_TREND = _CHAIN + """
+SELECT date, index AS index_value, change_pct, base_price AS base_value FROM sku_index
+WHERE sku_id = 'SKU000000007'"""
+
+PROMO_DAY_SUMMARY = _CHAIN + """
+SELECT CASE WHEN dayofweek(d.date) IN (3, 5) THEN 'promo'
+            WHEN dayofweek(d.date) IN (0, 6) THEN 'weekend' ELSE 'ordinary' END AS day_type,
+       count(*) AS days, avg(o.index) AS mean_index, avg(d.total_sales) AS mean_sales,
+       avg(d.avg_price) AS mean_price
+FROM overall_daily d LEFT JOIN overall_index o USING (date) GROUP BY ALL"""
+
+CHAINED_OVERALL_INDEX = _with(_PARSED, _VALID, _CLEAN) + """,
+sku_day AS (
+  SELECT sku_id, date, CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE) / count(price) AS p,
+         sum(sales) AS s
+  FROM clean GROUP BY ALL
+),
+days AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev_date FROM (SELECT DISTINCT date FROM clean)),
+matched AS (
+  SELECT t.date, sum(t.s * t.p / y.p) AS num, sum(t.s) AS den
+  FROM sku_day t JOIN days d USING (date) JOIN sku_day y ON y.sku_id = t.sku_id AND y.date = d.prev_date
+  GROUP BY t.date
+),
+links AS (
+  SELECT d.date, CASE WHEN d.prev_date IS NULL THEN NULL
+                      ELSE coalesce(m.num / nullif(m.den, 0), 1.0) END AS link
+  FROM days d LEFT JOIN matched m USING (date)
+)
+SELECT date, 100.0 * exp(sum(ln(coalesce(link, 1.0))) OVER (ORDER BY date)) AS index, link FROM links"""
+
+# Quality jobs ---------------------------------------------------------------
+
+AUDIT_QUOTES = _with(_PARSED) + """,
+raw AS (
+  SELECT p.date AS day, q.date AS date_text, q.price, q.sales, q.product_name, q.sku_id,
+         q.platform, q.category_l1
+  FROM price_quotes q POSITIONAL JOIN parsed p
+),
+counts AS (
+  SELECT
+    count(*) FILTER (WHERE day IS NULL) AS date_format,
+    count(*) FILTER (WHERE day NOT BETWEEN DATE '2024-03-01' AND DATE '2024-05-29') AS date_range,
+    count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS price_missing,
+    count(*) FILTER (WHERE price <= 0) AS price_not_positive,
+    count(*) FILTER (WHERE sales IS NULL) AS sales_missing,
+    count(*) FILTER (WHERE sales < 0) AS sales_negative,
+    count(*) FILTER (WHERE product_name IS NULL OR product_name = '') AS name_empty,
+    0 AS required_columns,
+    count(*) FILTER (WHERE date_text IS NULL OR sku_id IS NULL OR platform IS NULL) AS null_keys,
+    count(*) FILTER (WHERE category_l1 IS NOT NULL AND category_l1 NOT IN
+      ('休闲零食','办公设备','厨卫电器','宠物生活','家居清洁','户外装备','护肤彩妆','数码通讯','母婴用品','男女服饰')) AS unknown_category,
+    count(*) FILTER (WHERE platform IS NOT NULL AND platform NOT IN ('星河商城','橙子拼团','青禾优选')) AS unknown_platform
+  FROM raw
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM counts
+UNPIVOT (violations FOR rule IN (date_format, date_range, price_missing, price_not_positive,
+  sales_missing, sales_negative, name_empty, required_columns, null_keys, unknown_category,
+  unknown_platform))"""
+
+DUPLICATE_QUOTE_GROUPS = _with(_PARSED) + """
+SELECT date, sku_id, platform, shop_id, count(*) AS rows, count(DISTINCT quote_id) AS quote_ids,
+       min(quote_id) AS kept_quote_id, min(price) AS min_price, max(price) AS max_price
+FROM parsed WHERE date IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+LATE_QUOTE_REPORT = _with(_PARSED) + """
+SELECT date, CAST(CAST(collect_time AS DATE) - date AS INTEGER) AS lag_days, count(*) AS rows
+FROM parsed
+WHERE date IS NOT NULL AND collect_time IS NOT NULL AND CAST(collect_time AS DATE) > date
+GROUP BY ALL"""
+
+SKUS_WITHOUT_BASE = _CHAIN + """
+SELECT sku_id, min(date) AS first_date, count(DISTINCT date) AS days,
+       CAST(sum(total_sales) AS BIGINT) AS total_sales
+FROM sku_daily GROUP BY sku_id
+HAVING count(*) FILTER (WHERE date = DATE '2024-03-01') = 0"""
+
+SKU_COVERAGE_GAPS = _CHAIN + """,
+span AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM sku_daily GROUP BY sku_id),
+cal AS (SELECT sku_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM span)
+SELECT sku_id, missing_date FROM cal
+WHERE missing_date NOT IN (SELECT f FROM span s WHERE s.sku_id = cal.sku_id)
+  AND missing_date NOT IN (SELECT l FROM span s WHERE s.sku_id = cal.sku_id)
+  AND NOT EXISTS (SELECT 1 FROM sku_daily d WHERE d.sku_id = cal.sku_id AND d.date = cal.missing_date)"""
+
+SKU_PRICE_CARRY_FORWARD = _with(_PARSED, _VALID, _CLEAN) + """,
+obs AS (
+  SELECT sku_id, date,
+         round_even(CAST(sum(CAST(price AS DECIMAL(18,6))) * 100 AS DOUBLE) / count(price), 0) / 100 + 0.0 AS p
+  FROM clean GROUP BY ALL
+),
+span AS (SELECT sku_id, min(date) AS f, max(date) AS l FROM obs GROUP BY sku_id),
+cal AS (SELECT sku_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT c.sku_id, c.date,
+       last_value(o.p IGNORE NULLS) OVER (PARTITION BY c.sku_id ORDER BY c.date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price,
+       o.p IS NULL AS imputed
+FROM cal c LEFT JOIN obs o USING (sku_id, date)"""
+
+# Basket ---------------------------------------------------------------------
+
+_BASKET = """
+leaves AS (SELECT * FROM basket_categories WHERE hierarchy = 3),
+members AS (
+  SELECT product_id, category_id, weight, line_no FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY product_id ORDER BY line_no DESC) AS rn
+    FROM basket_products p WHERE category_id IN (SELECT category_id FROM leaves))
+  WHERE rn = 1
+),
+dated AS (
+  SELECT * FROM (
+    SELECT CAST(try_strptime(regexp_extract(file_name, 'daily_prices_([0-9]{8})', 1), '%Y%m%d') AS DATE) AS date,
+           line_no, product_id, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+    FROM basket_prices)
+  WHERE date IS NOT NULL
+),
+basket_base AS (
+  SELECT product_id, price AS base_price FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY product_id ORDER BY line_no DESC) AS rn
+    FROM dated d WHERE date = DATE '2024-03-01' AND product_id IN (SELECT product_id FROM members))
+  WHERE rn = 1
+),
+relatives AS (
+  SELECT d.date, d.line_no, d.product_id, m.category_id, d.price, b.base_price,
+         d.price / nullif(b.base_price, 0) * 100 AS relative, coalesce(m.weight, 0.0001) AS weight
+  FROM dated d JOIN members m USING (product_id) JOIN basket_base b USING (product_id)
+),
+cat_index AS (
+  SELECT r.date, r.category_id,
+         coalesce(sum(CASE WHEN relative IS NOT NULL THEN relative * r.weight END), 0.0) / nullif(sum(r.weight), 0) AS cat_index,
+         coalesce(any_value(c.weight), 0.001) AS cat_weight
+  FROM relatives r LEFT JOIN basket_categories c USING (category_id)
+  GROUP BY r.date, r.category_id
+),
+basket_index AS (
+  SELECT date, round_even(sum(cat_index * cat_weight) / sum(cat_weight) * 100, 0) / 100 + 0.0 AS index
+  FROM cat_index GROUP BY date
+)"""
+
+LEAF_CATEGORIES = "SELECT * FROM basket_categories WHERE hierarchy = 3"
+
+LATEST_PER_KEY = """
+SELECT product_id, category_id, product_name, weight, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY line_no DESC) AS rn FROM basket_products)
+WHERE rn = 1"""
+
+BASKET_MEMBERS = _with(_BASKET) + "\nSELECT * FROM members"
+BASKET_BASE_PRICES = _with(_BASKET) + "\nSELECT * FROM basket_base"
+BASKET_RELATIVES = _with(_BASKET) + "\nSELECT * FROM relatives"
+BASKET_CATEGORY_INDEX = _with(_BASKET) + "\nSELECT * FROM cat_index"
+BASKET_INDEX = _with(_BASKET) + "\nSELECT * FROM basket_index"
+READ_DATED_PRICE_FILES = _with(_BASKET) + "\nSELECT * FROM dated"
+
+INDEX_COMPARISON = _CHAIN + "," + _BASKET + """
+SELECT coalesce(o.date, b.date) AS date, o.index AS sales_weighted, b.index AS basket,
+       b.index - o.index AS gap
+FROM overall_index o FULL JOIN basket_index b ON o.date = b.date"""
+
+CATEGORY_ANCESTRY = """
+WITH RECURSIVE walk(category_id, ancestor_id, depth) AS (
+  SELECT c.category_id, c.parent_id, 1 FROM basket_categories c
+  JOIN basket_categories p ON p.category_id = c.parent_id
+  UNION
+  SELECT w.category_id, c.parent_id, w.depth + 1 FROM walk w
+  JOIN basket_categories c ON c.category_id = w.ancestor_id
+  JOIN basket_categories p ON p.category_id = c.parent_id
+  WHERE w.depth < 64
+)
+SELECT category_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY ALL"""
+
+# Models ---------------------------------------------------------------------
+
+CATEGORY_PRICE_ELASTICITY = _CHAIN + """,
+pts AS (SELECT category_l1, ln(avg_price) AS x, ln(total_sales) AS y FROM sku_daily
+        WHERE total_sales > 0 AND avg_price > 0)
+SELECT category_l1, count(*) AS rows,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS fit_r2
+FROM pts GROUP BY ALL"""
