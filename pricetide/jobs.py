@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide import storage
 from pricetide.operators import (
     approx,
     basket,
@@ -21,7 +22,12 @@ from pricetide.operators import (
     quality,
     reports,
     summaries,
+    warehouse,
 )
+from pricetide.plans import basket_run, sales_weighted, warehouse_run
+from pricetide.plans.layers import CLEAN_SCHEMA, layer_path
+from pricetide.sinks import files as sinks
+from pricetide.sinks.warehouse import load_monthly_table as _load_monthly
 from pricetide.sources import (
     read_basket_categories,
     read_basket_prices,
@@ -337,3 +343,107 @@ def overall_index_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return models.quote_anomaly_scores(read_price_quotes(spark, folder))
+
+
+# Warehouse layers, sinks and runs -------------------------------------------
+
+
+def conform_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.conform_quotes(read_price_quotes(spark, folder))
+
+
+def clean_quotes_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.clean_quotes_basic(warehouse.conform_quotes(read_price_quotes(spark, folder)))
+
+
+def sku_daily_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.sku_daily_basic(
+        warehouse.clean_quotes_basic(warehouse.conform_quotes(read_price_quotes(spark, folder)))
+    )
+
+
+def select_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    # The default run covers the whole quote calendar.
+    return cleaning.select_date_range(read_price_quotes(spark, folder), BASE_DATE, LAST_DATE)
+
+
+def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.normalize_dates(read_price_quotes(spark, folder))
+
+
+def write_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean layer by quote day and read back rows and sales per day."""
+    path = layer_path(storage.new_run_folder(spark, "write_daily_partitions"), "clean")
+    sinks.write_daily_partitions(_clean(spark, folder), path)
+    stored = sinks.read_daily_partitions(spark, path, CLEAN_SCHEMA)
+    return stored.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("sales")
+    )
+
+
+def write_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the three summaries as CSV and read back rows and total sales."""
+    from pricetide.plans.layers import SUMMARY_SCHEMAS
+
+    root = storage.new_run_folder(spark, "write_summary_csv")
+    sku, cat, ovr = _summaries(spark, folder)
+    parts = []
+    for name, df, schema in (
+        ("sku", sku, SUMMARY_SCHEMAS["sku_daily"]),
+        ("category", cat, SUMMARY_SCHEMAS["category_daily"]),
+        ("overall", ovr, SUMMARY_SCHEMAS["overall_daily"]),
+    ):
+        path = layer_path(root, name)
+        sinks.write_summary_csv(df, path)
+        back = spark.read.schema(schema).options(**sinks.CSV_OPTIONS).csv(path)
+        parts.append(
+            back.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("total_sales"))
+            .select(F.lit(name).alias("name"), "rows", "total_sales")
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def write_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the SKU index as JSON Lines and parse it back."""
+    si = sku_index(spark, folder)
+    path = layer_path(storage.new_run_folder(spark, "write_json_records"), "sku_index")
+    sinks.write_json_records(si, path)
+    return spark.read.schema(si.schema).json(path)
+
+
+def load_monthly_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append basic-clean quotes to an empty month-partitioned table; per-month totals."""
+    path = layer_path(storage.new_run_folder(spark, "load_monthly_table"), "clean")
+    _load_monthly(clean_quotes_basic(spark, folder), path)
+    return warehouse_run.monthly_table_summary(spark, path)
+
+
+def warehouse_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    root = storage.new_run_folder(spark, "warehouse_load_run")
+    return warehouse_run.warehouse_load_run(spark, read_price_quotes(spark, folder), root)
+
+
+def basket_index_run(spark: SparkSession, folder: str) -> DataFrame:
+    feed = layer_path(storage.new_run_folder(spark, "basket_index_run"), "basket_index")
+    return basket_run.basket_index_run(
+        read_basket_categories(spark, folder),
+        read_basket_products(spark, folder),
+        read_basket_prices(spark, folder),
+        BASE_DATE,
+        feed,
+    )
+
+
+def _run(spark: SparkSession, folder: str, job: str) -> sales_weighted.RunResult:
+    root = storage.new_run_folder(spark, job)
+    return sales_weighted.run_sales_weighted(spark, read_price_quotes(spark, folder), root, BASE_DATE)
+
+
+def sales_weighted_index_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole daily run over every quote day; returns the daily report."""
+    return _run(spark, folder, "sales_weighted_index_run").report
+
+
+def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of each layer, observed during the run's own writes."""
+    return sales_weighted.layer_counts(spark, _run(spark, folder, "layer_counts").counts)

@@ -196,3 +196,35 @@ def quarantine_rejected_quotes(
         .unionByName(late.select(*cols))
         .withColumnRenamed("_reason", "reason")
     )
+
+
+def select_date_range(
+    raw: DataFrame,
+    start: str | None = None,
+    end: str | None = None,
+    day: str | None = None,
+) -> DataFrame:
+    """Rows whose quote day lies in ``[start, end]``; ``day`` overrides both.
+
+    Unparsable days drop; a reversed range returns no rows. Open ends are
+    unbounded.
+    """
+    if day is not None:
+        start = end = day
+    parsed = with_quote_day(raw)
+    if start is not None:
+        parsed = parsed.filter(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        parsed = parsed.filter(F.col("date") <= F.lit(end).cast("date"))
+    return parsed
+
+
+def normalize_dates(raw: DataFrame) -> DataFrame:
+    """Every row with its date text, the parsed day (or null) and a validity flag."""
+    day = parse_quote_day("date")
+    return raw.select(
+        "quote_id",
+        F.col("date").alias("date_text"),
+        day.alias("date"),
+        day.isNotNull().alias("valid"),
+    )
