@@ -20,7 +20,9 @@ def parse_quote_day(text: Column | str) -> Column:
     ``2024-02-30`` give null.
     """
     text = _col(text)
-    return F.when(text.rlike(QUOTE_DAY_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    # Behind the pattern, Spark's string-to-date cast reads exactly this form
+    # (one- or two-digit month and day) and yields null for impossible days.
+    return F.when(text.rlike(QUOTE_DAY_PATTERN), text.try_cast("date"))
 
 
 def month_key(day: Column | str) -> Column:

@@ -48,8 +48,7 @@ def _summaries(spark: SparkSession, folder: str):
 
 
 def _indices(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    sku, cat, _ = _summaries(spark, folder)
-    return indices.compute_indices(sku, cat, BASE_DATE)
+    return indices.compute_indices(_summaries(spark, folder)[0], BASE_DATE)
 
 
 # Cleaning -------------------------------------------------------------------
@@ -139,13 +138,13 @@ def chained_overall_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    sku, cat, ovr = _summaries(spark, folder)
-    return reports.daily_report(indices.compute_indices(sku, cat, BASE_DATE)["overall"], ovr)
+    sku, _, ovr = _summaries(spark, folder)
+    return reports.daily_report(indices.compute_indices(sku, BASE_DATE)["overall"], ovr)
 
 
 def category_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     sku, cat, _ = _summaries(spark, folder)
-    return reports.category_daily_report(indices.compute_indices(sku, cat, BASE_DATE)["category"], cat)
+    return reports.category_daily_report(indices.compute_indices(sku, BASE_DATE)["category"], cat)
 
 
 def _index_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +195,8 @@ def monthly_index_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promo_day_summary(spark: SparkSession, folder: str) -> DataFrame:
-    sku, cat, ovr = _summaries(spark, folder)
-    return reports.promo_day_summary(ovr, indices.compute_indices(sku, cat, BASE_DATE)["overall"])
+    sku, _, ovr = _summaries(spark, folder)
+    return reports.promo_day_summary(ovr, indices.compute_indices(sku, BASE_DATE)["overall"])
 
 
 # Fixed basket ---------------------------------------------------------------

@@ -82,7 +82,7 @@ def _with_group_median(
     stats = valid.groupBy(*keys).agg(
         F.median("price").alias("_median"), F.count(F.lit(1)).alias("_rows")
     )
-    options = {} if hot_group_rows is None else {"min_hot_rows": hot_group_rows}
+    options = {} if hot_group_rows is None else {"min_hot_rows": hot_group_rows, "rows_per_split": max(1, hot_group_rows // 4)}
     spread = [c for c in LISTING_KEYS if c not in keys]
     return join_group_stats(valid, stats, keys, "_rows", spread, **options).drop("_rows")
 

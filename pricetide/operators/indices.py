@@ -28,47 +28,78 @@ def _day(value: str | dt.date) -> F.Column:
     return F.lit(value).cast("date")
 
 
+PRIMARY = "_primary"
+
+
 def attach_base_price(sku: DataFrame, base_date: str | dt.date) -> DataFrame:
-    """Left-join each SKU-day to the SKU's base-date ``avg_price``.
+    """Pair each SKU-day with every base-date ``avg_price`` of its SKU.
 
     A SKU with two names on the base date has two base rows and therefore
-    doubles its rows; a SKU without a base-date row gets null. The base side
-    is one day of SKUs; adaptive execution broadcasts it when it is small.
+    doubles its rows; a SKU without a base-date row gets null. The base
+    prices are gathered with a window over the SKU's own summary rows (one
+    per day and name, so the window stays small even for the busiest SKU),
+    which avoids a self-join that would recompute the summary. ``_primary``
+    marks one copy of every summary row, so totals can still be taken once.
     """
-    base = sku.filter(F.col("date") == _day(base_date)).select(
-        "sku_id", F.col("avg_price").alias("base_price")
+    bases = F.array_sort(
+        F.collect_list(
+            F.when(F.col("date") == _day(base_date), F.col("avg_price"))
+        ).over(Window.partitionBy("sku_id"))
+    )
+    return (
+        sku.withColumn("_bases", bases)
+        .select(*sku.columns, F.posexplode_outer("_bases").alias("_pos", "base_price"))
+        .withColumn(PRIMARY, F.coalesce(F.col("_pos") == 0, F.lit(True)))
+        .drop("_pos")
     )
-    return sku.join(base, "sku_id", "left")
 
 
-def sku_index(sku: DataFrame, base_date: str | dt.date) -> DataFrame:
-    """SKU-day index against the base date, with change from the previous row."""
+def sku_index_rows(sku: DataFrame, base_date: str | dt.date) -> DataFrame:
+    """SKU index rows with the ``_primary`` copy flag kept for later totals."""
     based = attach_base_price(sku, base_date).withColumn(
         "index", r2(F.try_divide(F.col("avg_price"), F.col("base_price")) * 100)
     )
     return period_change(based, ["sku_id"], SKU_SERIES_ORDER).select(
-        *sku.columns, "base_price", "index", "prev", "change_pct"
+        *sku.columns, "base_price", "index", "prev", "change_pct", PRIMARY
     )
 
 
+def sku_index(sku: DataFrame, base_date: str | dt.date) -> DataFrame:
+    """SKU-day index against the base date, with change from the previous row."""
+    return sku_index_rows(sku, base_date).drop(PRIMARY)
+
+
 def category_index(si: DataFrame, *, matched_only: bool = False) -> DataFrame:
-    """Daily sales-weighted index per top category, named ``category``."""
+    """Daily sales-weighted index per top category, named ``category``.
+
+    When ``si`` carries the ``_primary`` flag, the category's own sales (each
+    summary row once) come along as ``_weight_sales`` for the overall index.
+    """
     if matched_only:
         num, _ = weighted_parts("index", "total_sales")
         den = F.sum(F.when(F.col("index").isNotNull(), F.col("total_sales")).cast("decimal(18,0)"))
     else:
         num, den = weighted_parts("index", "total_sales")
-    ci = si.groupBy("date", F.col("category_l1").alias("category")).agg(
-        r2_from_parts(num, den).alias("index")
-    )
+    aggs = [r2_from_parts(num, den).alias("index")]
+    if PRIMARY in si.columns:
+        aggs.append(F.sum(F.when(F.col(PRIMARY), F.col("total_sales"))).alias("_weight_sales"))
+    ci = si.groupBy("date", F.col("category_l1").alias("category")).agg(*aggs)
     return period_change(ci, ["category"], ["date"])
 
 
-def overall_index(ci: DataFrame, cat: DataFrame) -> DataFrame:
-    """Daily index over categories, weighted by the category summary's sales."""
-    weighted = ci.select("date", "category", "index").join(
-        cat.select("date", "category", "total_sales"), ["date", "category"], "left"
-    )
+def overall_index(ci: DataFrame, cat: DataFrame | None = None) -> DataFrame:
+    """Daily index over categories, weighted by each category's own sales.
+
+    The weights are the category summary's ``total_sales``: taken from ``cat``
+    when given, else from the ``_weight_sales`` that :func:`category_index`
+    carries when built from :func:`sku_index_rows`.
+    """
+    if cat is not None:
+        weighted = ci.select("date", "category", "index").join(
+            cat.select("date", "category", "total_sales"), ["date", "category"], "left"
+        )
+    else:
+        weighted = ci.select("date", "category", "index", F.col("_weight_sales").alias("total_sales"))
     num, den = weighted_parts("index", "total_sales")
     oi = weighted.groupBy("date").agg(r2_from_parts(num, den).alias("index"))
     # One row per day: the series window runs in a single, small partition.
@@ -76,16 +107,16 @@ def overall_index(ci: DataFrame, cat: DataFrame) -> DataFrame:
 
 
 def compute_indices(
-    sku: DataFrame, cat: DataFrame, base_date: str | dt.date, *, movers: int = 50
+    sku: DataFrame, base_date: str | dt.date, *, movers: int = 50
 ) -> dict[str, DataFrame]:
-    """The four index tables sharing one SKU index plan."""
-    si = sku_index(sku, base_date)
-    ci = category_index(si)
+    """The four index tables as one linear plan over the SKU summary."""
+    rows = sku_index_rows(sku, base_date)
+    ci = category_index(rows)
     return {
-        "sku": si,
-        "category": ci,
-        "overall": overall_index(ci, cat),
-        "top": top_movers(si, base_date, n=movers),
+        "sku": rows.drop(PRIMARY),
+        "category": ci.drop("_weight_sales"),
+        "overall": overall_index(ci),
+        "top": top_movers(rows.drop(PRIMARY), base_date, n=movers),
     }
 
 

@@ -6,16 +6,21 @@ join on the group key, and a plain shuffle join sends all rows of one group
 to one task. One SKU can hold a large share of all quotes every day, so the
 join splits such groups:
 
-* A group is *hot* when it holds at least ``max(min_hot_rows,
-  total_rows / max_hot_groups)`` rows. At most ``max_hot_groups`` groups can
-  qualify, so the hot-key list has a proven size bound and is broadcast.
+* *Hot* groups are the ``max_hot_groups`` largest groups with at least
+  ``min_hot_rows`` rows. The list is a top-k of the statistics table, so its
+  size is bounded by construction and it is broadcast together with the hot
+  groups' statistics. Any group left out of the list is no larger than the
+  smallest listed one, hence holds at most ``max(min_hot_rows, total /
+  max_hot_groups)`` rows.
 * A hot group's rows are spread over ``ceil(rows / rows_per_split)`` splits by
-  a hash of the ``spread`` columns, and its statistics row is replicated once
-  per split; ordinary groups use split 0.
+  a hash of the ``spread`` columns and take their statistics from the
+  broadcast; the shuffle join that serves ordinary groups is keyed on the
+  group key plus the split, so a hot group no longer lands in one task.
 
-The result carries ``_split``. Because ``_split`` is a function of the spread
-columns, a later window or aggregate keyed on ``keys + _split + spread``
-groups exactly as on ``keys + spread`` and reuses the join's partitioning.
+The result carries ``_split`` (0 for ordinary groups). Because ``_split`` is
+a function of the spread columns, a later window or aggregate keyed on
+``keys + _split + spread`` groups exactly as on ``keys + spread`` and reuses
+the join's partitioning.
 """
 
 from __future__ import annotations
@@ -36,30 +41,29 @@ def join_group_stats(
     spread: Sequence[str],
     *,
     max_hot_groups: int = 10_000,
-    min_hot_rows: int = 2_000_000,
-    rows_per_split: int = 1_000_000,
+    min_hot_rows: int = 1_000_000,
+    rows_per_split: int = 250_000,
 ) -> DataFrame:
-    """Inner-join ``stats`` (one row per non-null ``keys``) onto ``rows``."""
+    """Attach ``stats`` (one row per non-null ``keys``) to every row of ``rows``."""
     keys = list(keys)
-    total = stats.agg(F.sum(count_col)).scalar()
-    threshold = F.greatest(F.lit(float(min_hot_rows)), total / F.lit(float(max_hot_groups)))
-    hot = stats.filter(F.col(count_col) >= threshold).select(
-        *keys, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")
+    values = [c for c in stats.columns if c not in keys]
+    hot = (
+        stats.filter(F.col(count_col) >= min_hot_rows)
+        .orderBy(F.col(count_col).desc())
+        .limit(max_hot_groups)
+        .select(
+            *keys,
+            *[F.col(c).alias(f"_hot{c}") for c in values],
+            F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits"),
+        )
     )
     split_of_row = F.coalesce(
         F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_splits")), F.lit(0)
     ).cast("int")
-    tagged = (
-        rows.join(F.broadcast(hot), keys, "left")
-        .withColumn(SPLIT, split_of_row)
-        .drop("_splits")
-    )
-    replicated = (
-        stats.join(F.broadcast(hot), keys, "left")
-        .withColumn(
-            SPLIT,
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)),
-        )
-        .drop("_splits")
+    tagged = rows.join(F.broadcast(hot), keys, "left").withColumn(SPLIT, split_of_row)
+    joined = tagged.join(stats.withColumn(SPLIT, F.lit(0)), keys + [SPLIT], "left")
+    return joined.select(
+        *rows.columns,
+        SPLIT,
+        *[F.coalesce(F.col(c), F.col(f"_hot{c}")).alias(c) for c in values],
     )
-    return tagged.join(replicated, keys + [SPLIT], "inner")

@@ -105,7 +105,6 @@ def publish_indices(
     no base-date row. Returns the daily report.
     """
     sku = read_summary(spark, root, "sku_daily")
-    cat = read_summary(spark, root, "category_daily")
     ovr = read_summary(spark, root, "overall_daily")
     if not sku.limit(1).isEmpty() and sku.filter(
         F.col("date") == F.lit(base_date).cast("date")
@@ -114,10 +113,12 @@ def publish_indices(
             f"the stored SKU history has no rows on the base date {base_date}"
         )
     si_path = layer_path(root, "sku_index")
-    indices.sku_index(sku, base_date).write.mode("overwrite").parquet(si_path)
-    si = spark.read.parquet(si_path)
-    ci = indices.category_index(si)
-    oi = indices.overall_index(ci, cat)
+    indices.sku_index_rows(sku, base_date).write.mode("overwrite").parquet(si_path)
+    rows = spark.read.parquet(si_path)
+    si = rows.drop(indices.PRIMARY)
+    ci_weighted = indices.category_index(rows)
+    ci = ci_weighted.drop("_weight_sales")
+    oi = indices.overall_index(ci_weighted)
     top = indices.top_movers(si, base_date, n=movers)
     report = reports.daily_report(oi, ovr)
 
