@@ -7,6 +7,8 @@ expressions, so no group is ever gathered in one place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,20 +141,32 @@ def overall_index_forecast(oi: DataFrame, horizon: int = 7) -> DataFrame:
 ANOMALY_THRESHOLD = 3.5
 # Quantile sketch accuracy for medians used in scoring.
 SCORE_ACCURACY = 1_000
+# Smallest spread used as a unit, on the log scale (about 5 % in price).
+MIN_SPREAD = 0.05
+# A shop's own median counts as its habit once it has this many quotes of the SKU.
+MIN_HABIT_QUOTES = 3
 
 
 def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Robust price-anomaly score of every quote that passes cleaning rules 1-4.
 
-    Three reference prices on the log scale: the SKU-day median (today's
-    market), the shop's own median for the SKU over all days (its habit) and
-    the SKU's median over all days (its history). The score is the largest
-    absolute log deviation from them, in units of the SKU's robust spread
-    (1.4826 × median absolute deviation). Medians and spreads come from
-    quantile sketches, and hot SKUs are split when their statistics are
-    joined back, so no group is gathered in one task.
+    Two reference prices on the log scale: the SKU-day median (today's market
+    for the SKU) and the shop's own median for the SKU over all days (its
+    habit, once the shop has ``MIN_HABIT_QUOTES`` quotes of it). A quote is
+    unusual only when it departs from both, so the score is the smaller
+    absolute log deviation, in units of the SKU's typical within-day spread
+    across shops (1.4826 × the median absolute deviation from the SKU-day
+    median, at least ``MIN_SPREAD`` and at most ``ln(10) / threshold``, so a
+    quote ten times today's market is always flagged). Unlike the fixed
+    ten-times rule, a shop that always prices high or a market-wide promotion
+    does not score, while a quote far from both does.
+
+    Medians and spreads come from quantile sketches, and statistics are joined
+    back with hot groups split, so no group is gathered in one task.
     """
     valid = valid_quotes(raw).withColumn("_lp", F.ln("price"))
+    # Anything ten times today's market always scores above the threshold.
+    max_scale = F.lit(math.log(10.0) / threshold)
 
     def med(c):
         return F.percentile_approx(c, 0.5, SCORE_ACCURACY)
@@ -160,29 +174,28 @@ def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -
     day_stats = valid.groupBy("date", "sku_id").agg(
         med("_lp").alias("_day_med"), F.count(F.lit(1)).alias("_rows")
     )
-    sku_stats = valid.groupBy("sku_id").agg(med("_lp").alias("_sku_med"), F.count(F.lit(1)).alias("_rows"))
-    shop_stats = valid.groupBy("sku_id", "platform", "shop_id").agg(med("_lp").alias("_shop_med"))
-    spread_keys = ["platform", "shop_id"]
-    with_day = join_group_stats(valid, day_stats, ["date", "sku_id"], "_rows", spread_keys).drop("_rows", SPLIT)
-    with_sku = join_group_stats(with_day, sku_stats, ["sku_id"], "_rows", spread_keys + ["date"]).drop("_rows")
-    dev = F.abs(F.col("_lp") - F.col("_sku_med"))
-    parts = with_sku.groupBy("sku_id", SPLIT).agg(
-        F.percentile_approx(dev, 0.5, SCORE_ACCURACY).alias("_mad_part")
+    shop_stats = (
+        valid.groupBy("sku_id", "platform", "shop_id")
+        .agg(med("_lp").alias("_shop_med"), F.count(F.lit(1)).alias("_shop_rows"))
+        .withColumn("_shop_med", F.when(F.col("_shop_rows") >= MIN_HABIT_QUOTES, F.col("_shop_med")))
+        .drop("_shop_rows")
     )
-    # A split SKU's spread is the median of its splits' spreads; it is joined
-    # back per split so the hot SKU stays spread over its tasks.
-    mad = parts.groupBy("sku_id").agg(
-        F.percentile_approx("_mad_part", 0.5, SCORE_ACCURACY).alias("_mad")
+    with_day = join_group_stats(valid, day_stats, ["date", "sku_id"], "_rows", ["platform", "shop_id"])
+    dev_day = F.abs(F.col("_lp") - F.col("_day_med"))
+    # Spread per SKU: a sketch per (SKU, split), then the median of the splits,
+    # joined back per split so a hot SKU stays spread over its tasks.
+    parts = with_day.groupBy("sku_id", SPLIT).agg(
+        F.percentile_approx(dev_day, 0.5, SCORE_ACCURACY).alias("_mad_part")
     )
+    mad = parts.groupBy("sku_id").agg(F.percentile_approx("_mad_part", 0.5, SCORE_ACCURACY).alias("_mad"))
     mad = parts.select("sku_id", SPLIT).join(mad, "sku_id")
     scored = (
-        with_sku.join(mad, ["sku_id", SPLIT], "left")
+        with_day.join(mad, ["sku_id", SPLIT], "left")
         .join(shop_stats, ["sku_id", "platform", "shop_id"], "left")
-        .withColumn("_scale", F.greatest(F.col("_mad") * 1.4826, F.lit(0.01)))
+        .withColumn("_scale", F.least(F.greatest(F.col("_mad") * 1.4826, F.lit(MIN_SPREAD)), max_scale))
     )
-    dev_day = F.abs(F.col("_lp") - F.col("_day_med"))
-    dev_shop = F.abs(F.col("_lp") - F.coalesce(F.col("_shop_med"), F.col("_lp")))
-    score = F.greatest(dev_day, dev_shop, dev) / F.col("_scale")
+    dev_shop = F.abs(F.col("_lp") - F.col("_shop_med"))
+    score = F.least(dev_day, dev_shop) / F.col("_scale")
     return scored.select(
         "quote_id",
         "date",
