@@ -147,7 +147,9 @@ def run_sales_weighted(
     Stores raw and clean quotes by quote day and the three summaries in the
     history under ``root``, then rebuilds indices from the whole history and
     publishes the overall, category, SKU and top-mover feeds and the daily
-    report. Returns the report and the observed layer row counts.
+    report. Returns the report and the observed layer row counts. The report
+    reads the index table stored under ``root``, so read it before another
+    run replaces that table.
     """
     counts = write_layers(spark, raw, root, day_filter(start, end, day))
     report = publish_indices(spark, root, base_date, movers=movers)
