@@ -87,8 +87,15 @@ def write_layers(
     if selected is not None:
         stored = stored.withColumn("_day", F.col("dt")).filter(selected).drop("_day")
     stored = stored.drop("dt")
-    sku, cat, ovr = summaries.summarize(stored)
-    for name, df in (("sku_daily", sku), ("category_daily", cat), ("overall_daily", ovr)):
+    write_daily_partitions(
+        summaries.sku_daily(stored), layer_path(root, "sku_daily"), fmt="parquet", observation=obs["sku_daily"]
+    )
+    # Category and market summaries derive from the stored SKU summary of the
+    # written days, which is far smaller than the clean quotes.
+    sku = read_summary(spark, root, "sku_daily")
+    if selected is not None:
+        sku = sku.withColumn("_day", F.col("date")).filter(selected).drop("_day")
+    for name, df in (("category_daily", summaries.category_daily(sku)), ("overall_daily", summaries.overall_daily(sku))):
         write_daily_partitions(df, layer_path(root, name), fmt="parquet", observation=obs[name])
 
     counts = {name: _observed(o) for name, o in obs.items()}

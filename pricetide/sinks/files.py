@@ -30,16 +30,16 @@ def write_daily_partitions(
 
     ``dt`` is a copy of the quote day column ``day`` (dropped when it is a
     helper column). Dynamic partition overwrite leaves other days untouched
-    and an empty input writes no day. Rows are range-partitioned by day (and
-    SKU when present) first, so a large day is split over several tasks while
-    each task writes only a few day folders. ``observation``, when given,
-    counts the rows written as part of the write itself.
+    and an empty input writes no day. Rows are rebalanced by day first: the
+    shuffle sends each day to its own tasks, and adaptive execution splits a
+    large day over several tasks and merges small ones, from the shuffle's
+    own statistics (no sampling pass over the input). ``observation``, when
+    given, counts the rows written as part of the write itself.
     """
     staged = df.withColumn("dt", F.col(day))
     if day != "date":
         staged = staged.drop(day)
-    cluster = ["dt"] + (["sku_id"] if "sku_id" in staged.columns else [])
-    staged = staged.repartitionByRange(*cluster)
+    staged = staged.hint("rebalance", "dt")
     if observation is not None:
         staged = staged.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = (
