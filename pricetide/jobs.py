@@ -446,3 +446,63 @@ def sales_weighted_index_run(spark: SparkSession, folder: str) -> DataFrame:
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each layer, observed during the run's own writes."""
     return sales_weighted.layer_counts(spark, _run(spark, folder, "layer_counts").counts)
+
+
+
+# Building blocks of the runs, one job each ------------------------------------
+
+
+def filter_positive_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quotes with a positive, non-missing price."""
+    return cleaning.filter_positive_price(read_price_quotes(spark, folder))
+
+
+def filter_nonnegative_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quotes with non-missing, non-negative sales (zero kept)."""
+    return cleaning.filter_nonnegative_sales(read_price_quotes(spark, folder))
+
+
+def filter_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quotes whose name is neither null nor empty (not trimmed)."""
+    return cleaning.filter_named(read_price_quotes(spark, folder))
+
+
+def attach_base_price(spark: SparkSession, folder: str) -> DataFrame:
+    """SKU summary rows paired with every base-date average price of their SKU."""
+    return indices.attach_base_price(_summaries(spark, folder)[0], BASE_DATE).drop(indices.PRIMARY)
+
+
+def attach_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Category index rows with the category summary's sales of the day."""
+    sku, cat, _ = _summaries(spark, folder)
+    ci = indices.compute_indices(sku, BASE_DATE)["category"]
+    return ci.join(cat.select("date", "category", "total_sales"), ["date", "category"], "left")
+
+
+def basket_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product master lines that point to a leaf category (before the last-line rule)."""
+    cats = read_basket_categories(spark, folder)
+    leaves = F.broadcast(basket.leaf_categories(cats).select("category_id"))
+    return read_basket_products(spark, folder).join(leaves, "category_id", "left_semi")
+
+
+def basket_overall_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily fixed-basket index series."""
+    return _basket(spark, folder)["index"]
+
+
+def basket_index_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The basket index with its previous value and day-on-day change."""
+    from pricetide.functions.series import period_change
+
+    return period_change(_basket(spark, folder)["index"], [], ["date"])
+
+
+def quote_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension over the span of parsable quote days."""
+    return reports.calendar_of(cleaning.with_quote_day(read_price_quotes(spark, folder)))
+
+
+def summarize(spark: SparkSession, folder: str) -> DataFrame:
+    """SKU, category and market summaries stacked under a level column."""
+    return reports.summaries_long(*_summaries(spark, folder))

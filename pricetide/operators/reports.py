@@ -159,6 +159,38 @@ def promo_day_summary(ovr: DataFrame, oi: DataFrame) -> DataFrame:
     )
 
 
+def calendar_of(df: DataFrame, day: str = "date") -> DataFrame:
+    """Date dimension spanning the days of ``df``: every calendar day from its
+    first to its last day, with ISO text, day number and weekday flags."""
+    bounds = df.agg(F.min(day).alias("_s"), F.max(day).alias("_e"))
+    days = bounds.filter(F.col("_s").isNotNull()).select(
+        "_s", F.explode(F.sequence("_s", "_e")).alias("date")
+    )
+    return days.select(
+        "date",
+        F.date_format("date", "yyyy-MM-dd").alias("iso"),
+        F.datediff("date", "_s").alias("day_number"),
+        F.weekday("date").isin(5, 6).alias("is_weekend"),
+        F.weekday("date").isin(2, 4).alias("is_promo_day"),
+    )
+
+
+def summaries_long(sku: DataFrame, cat: DataFrame, ovr: DataFrame) -> DataFrame:
+    """The three daily summaries stacked under a level column."""
+    cols = ["avg_price", "total_sales", "min_price", "max_price"]
+    return (
+        sku.select("date", F.lit("sku").alias("level"), F.col("sku_id").alias("member"), "product_name", *cols)
+        .unionByName(
+            cat.select("date", F.lit("category").alias("level"), F.col("category").alias("member"),
+                       F.lit(None).cast("string").alias("product_name"), *cols)
+        )
+        .unionByName(
+            ovr.select("date", F.lit("overall").alias("level"), F.lit("ALL").alias("member"),
+                       F.lit(None).cast("string").alias("product_name"), *cols)
+        )
+    )
+
+
 def calendar(start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Inclusive date dimension; empty when ``start > end``.
 

@@ -166,3 +166,21 @@ def test_index_chain_from_stored_history_matches_direct(spark, sf0001):
     fused = indices.compute_indices(sku, jobs.BASE_DATE)["overall"]
     joined = indices.overall_index(indices.category_index(indices.sku_index(sku, jobs.BASE_DATE)), cat)
     assert fused.exceptAll(joined).count() == 0 and joined.exceptAll(fused).count() == 0
+
+
+def test_price_files_take_date_from_name(spark, tmp_path):
+    from pricetide.operators.basket import dated_prices
+    from pricetide.sources.csv import read_price_files
+
+    # Made-up daily price files in GBK, the second with swapped columns.
+    (tmp_path / "daily_prices_20240301.csv").write_bytes("product_id,price\n1,10.5\n2,\n1,11\n".encode("gbk"))
+    (tmp_path / "daily_prices_20240302.csv").write_bytes("price,product_id\n12,1\n".encode("gbk"))
+    (tmp_path / "notes.csv").write_bytes("product_id,price\n9,1\n".encode("gbk"))
+    rows = read_price_files(spark, str(tmp_path))
+    dated = dated_prices(rows).orderBy("date", "line_no").collect()
+    assert [(r.date.isoformat(), r.product_id, r.price) for r in dated] == [
+        ("2024-03-01", 1, 10.5),
+        ("2024-03-01", 2, None),
+        ("2024-03-01", 1, 11.0),
+        ("2024-03-02", 1, 12.0),
+    ]
