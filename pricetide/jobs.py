@@ -43,12 +43,22 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_quotes(read_price_quotes(spark, folder))
 
 
-def _summaries(spark: SparkSession, folder: str):
-    return summaries.summarize(_clean(spark, folder))
+def _summaries(spark: SparkSession, folder: str, *, shared: bool = False):
+    """The three summaries; with ``shared`` the SKU summary is checkpointed.
 
+    Jobs that use the SKU summary along several branches (each pruned to
+    different columns, so Spark cannot reuse one branch's shuffle for another)
+    cut its lineage in the session's checkpoint folder, so quotes are cleaned
+    once rather than once per branch.
+    """
+    sku = summaries.sku_daily(_clean(spark, folder))
+    if shared:
+        sku = sku.checkpoint(eager=True)
+    return sku, summaries.category_daily(sku), summaries.overall_daily(sku)
 
-def _indices(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return indices.compute_indices(_summaries(spark, folder)[0], BASE_DATE)
+
+def _indices(spark: SparkSession, folder: str, *, shared: bool = False) -> dict[str, DataFrame]:
+    return indices.compute_indices(_summaries(spark, folder, shared=shared)[0], BASE_DATE)
 
 
 # Cleaning -------------------------------------------------------------------
@@ -126,7 +136,7 @@ def category_top_movers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_share(spark: SparkSession, folder: str) -> DataFrame:
-    sku, cat, _ = _summaries(spark, folder)
+    sku, cat, _ = _summaries(spark, folder, shared=True)
     return indices.sales_share(sku, cat)
 
 
@@ -138,17 +148,17 @@ def chained_overall_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    sku, _, ovr = _summaries(spark, folder)
+    sku, _, ovr = _summaries(spark, folder, shared=True)
     return reports.daily_report(indices.compute_indices(sku, BASE_DATE)["overall"], ovr)
 
 
 def category_daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    sku, cat, _ = _summaries(spark, folder)
+    sku, cat, _ = _summaries(spark, folder, shared=True)
     return reports.category_daily_report(indices.compute_indices(sku, BASE_DATE)["category"], cat)
 
 
 def _index_long(spark: SparkSession, folder: str) -> DataFrame:
-    idx = _indices(spark, folder)
+    idx = _indices(spark, folder, shared=True)
     return reports.index_long(idx["overall"], idx["category"], idx["sku"])
 
 
@@ -195,7 +205,7 @@ def monthly_index_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promo_day_summary(spark: SparkSession, folder: str) -> DataFrame:
-    sku, _, ovr = _summaries(spark, folder)
+    sku, _, ovr = _summaries(spark, folder, shared=True)
     return reports.promo_day_summary(ovr, indices.compute_indices(sku, BASE_DATE)["overall"])
 
 
@@ -252,7 +262,7 @@ def read_dated_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    sales_weighted = _indices(spark, folder)["overall"].select(
+    sales_weighted = _indices(spark, folder, shared=True)["overall"].select(
         "date", F.col("index").alias("sales_weighted")
     )
     fixed = _basket(spark, folder)["index"].select("date", F.col("index").alias("basket"))
@@ -505,4 +515,4 @@ def quote_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize(spark: SparkSession, folder: str) -> DataFrame:
     """SKU, category and market summaries stacked under a level column."""
-    return reports.summaries_long(*_summaries(spark, folder))
+    return reports.summaries_long(*_summaries(spark, folder, shared=True))
