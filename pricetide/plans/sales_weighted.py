@@ -10,6 +10,8 @@ result as one full run, and base prices always come from the stored history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,6 +32,18 @@ from pricetide.sinks.files import (
 )
 
 
+def run_together(*actions: Callable[[], None]) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first error.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    writes that do not depend on each other share the cluster instead of
+    queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 class MissingBaseDateError(ValueError):
     """The stored history has rows but none on the base date."""
 
@@ -76,10 +90,11 @@ def write_layers(
         parsed = parsed.filter(selected)
     obs = {name: Observation(name) for name in ("raw", "clean", "sku_daily", "category_daily", "overall_daily")}
 
-    write_daily_partitions(parsed, layer_path(root, "raw"), day="_day", observation=obs["raw"])
-
     clean = cleaning.clean_quotes(parsed.drop("_day"))
-    write_daily_partitions(clean, layer_path(root, "clean"), observation=obs["clean"])
+    run_together(
+        lambda: write_daily_partitions(parsed, layer_path(root, "raw"), day="_day", observation=obs["raw"]),
+        lambda: write_daily_partitions(clean, layer_path(root, "clean"), observation=obs["clean"]),
+    )
 
     # Summaries come from the stored clean layer, read back for the written
     # days only (partition pruning), so cleaning is not computed twice.
@@ -95,8 +110,12 @@ def write_layers(
     sku = read_summary(spark, root, "sku_daily")
     if selected is not None:
         sku = sku.withColumn("_day", F.col("date")).filter(selected).drop("_day")
-    for name, df in (("category_daily", summaries.category_daily(sku)), ("overall_daily", summaries.overall_daily(sku))):
-        write_daily_partitions(df, layer_path(root, name), fmt="parquet", observation=obs[name])
+    run_together(
+        *[
+            (lambda name=name, df=df: write_daily_partitions(df, layer_path(root, name), fmt="parquet", observation=obs[name]))
+            for name, df in (("category_daily", summaries.category_daily(sku)), ("overall_daily", summaries.overall_daily(sku)))
+        ]
+    )
 
     counts = {name: _observed(o) for name, o in obs.items()}
     counts["removed"] = counts["raw"] - counts["clean"]
@@ -130,11 +149,13 @@ def publish_indices(
     report = reports.daily_report(oi, ovr)
 
     feeds = layer_path(root, "feeds")
-    write_json_array(oi, layer_path(feeds, "overall_index"))
-    write_json_records(ci, layer_path(feeds, "category_index"))
-    write_json_records(si, layer_path(feeds, "sku_index"))
-    write_json_records(top, layer_path(feeds, "top_movers"))
-    write_json_array(report, layer_path(feeds, "daily_report"))
+    run_together(
+        lambda: write_json_array(oi, layer_path(feeds, "overall_index")),
+        lambda: write_json_records(ci, layer_path(feeds, "category_index")),
+        lambda: write_json_records(si, layer_path(feeds, "sku_index")),
+        lambda: write_json_records(top, layer_path(feeds, "top_movers")),
+        lambda: write_json_array(report, layer_path(feeds, "daily_report")),
+    )
     return report
 
 
