@@ -107,6 +107,7 @@ class DayClosingCleaner:
         self.lateness_days = lateness_days
         self.watermark = _Watermark(root)
         self.staging = _path(root, "staging")
+        self.staged_days = _path(root, "staged_days")
         self.commits = _path(root, "closed_days")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,11 +118,16 @@ class DayClosingCleaner:
         staged.write.mode("overwrite").partitionBy("day").parquet(
             _path(self.staging, f"batch={batch_id}")
         )
+        # A small log of the days each batch staged, so finding open days
+        # never scans the staged rows themselves.
+        staged.select("day").distinct().write.mode("overwrite").parquet(
+            _path(self.staged_days, f"batch={batch_id}")
+        )
         self.watermark.record(batch, batch_id)
         self.close_days(spark)
 
     def open_days(self, spark: SparkSession) -> list:
-        staged = _read_or_none(spark, self.staging)
+        staged = _read_or_none(spark, self.staged_days)
         if staged is None:
             return []
         days = staged.select("day").distinct()
