@@ -436,3 +436,31 @@ SELECT category_l1, count(*) AS rows,
        CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
        CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS fit_r2
 FROM pts GROUP BY ALL"""
+
+# Warehouse layers -----------------------------------------------------------
+
+_NARROW = """
+narrow AS (
+  SELECT date, coalesce(sku_id, '') AS sku_id, coalesce(product_name, '') AS product_name,
+         coalesce(category_l1, '') AS category_l1, coalesce(category_l2, '') AS category_l2,
+         coalesce(brand, '') AS brand, price, sales
+  FROM parsed WHERE date IS NOT NULL
+),
+basic AS (
+  SELECT * FROM narrow WHERE price > 0 AND sales >= 0 AND product_name <> ''
+)"""
+
+CONFORM_QUOTES = _with(_PARSED, _NARROW) + "\nSELECT * FROM narrow"
+CLEAN_QUOTES_BASIC = _with(_PARSED, _NARROW) + "\nSELECT * FROM basic"
+SKU_DAILY_BASIC = _with(_PARSED, _NARROW) + """
+SELECT date, sku_id, product_name, category_l1, category_l2, brand,
+       CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE) / count(price) AS avg_price,
+       CAST(sum(sales) AS BIGINT) AS total_sales, count(*) AS record_count
+FROM basic GROUP BY ALL"""
+
+SELECT_DATE_RANGE = _with(_PARSED) + f"""
+SELECT {_QUOTE_COLS} FROM parsed WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-05-29'"""
+
+NORMALIZE_DATES = _with(_PARSED) + """
+SELECT q.quote_id, q.date AS date_text, p.date, p.date IS NOT NULL AS valid
+FROM price_quotes q POSITIONAL JOIN parsed p"""

@@ -57,6 +57,12 @@ CASES = {
     "index_comparison": (jobs.index_comparison, sql.INDEX_COMPARISON),
     "category_ancestry": (jobs.category_ancestry, sql.CATEGORY_ANCESTRY),
     "category_price_elasticity": (jobs.category_price_elasticity, sql.CATEGORY_PRICE_ELASTICITY),
+    "conform_quotes": (jobs.conform_quotes, sql.CONFORM_QUOTES),
+    "clean_quotes_basic": (jobs.clean_quotes_basic, sql.CLEAN_QUOTES_BASIC),
+    "sku_daily_basic": (jobs.sku_daily_basic, sql.SKU_DAILY_BASIC),
+    "select_date_range": (jobs.select_date_range, sql.SELECT_DATE_RANGE),
+    "normalize_dates": (jobs.normalize_dates, sql.NORMALIZE_DATES),
+    "basket_index": (jobs.basket_overall_index, sql.BASKET_INDEX),
 }
 
 
