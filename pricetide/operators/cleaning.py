@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_quote_day
-from pricetide.operators.skew import SPLIT, join_group_stats
+from pricetide.operators.skew import HOT, SPLIT, join_group_stats
 from pricetide.schemas import CLEAN_QUOTE_COLUMNS, LISTING_KEYS
 
 SPIKE_FACTOR = 10.0
@@ -69,7 +69,11 @@ def valid_quotes(raw: DataFrame) -> DataFrame:
 
 
 def _with_group_median(
-    valid: DataFrame, keys: Sequence[str], *, hot_group_rows: int | None = None
+    valid: DataFrame,
+    keys: Sequence[str],
+    *,
+    hot_group_rows: int | None = None,
+    random_spread: bool = False,
 ) -> DataFrame:
     """Attach ``_median`` (exact, interpolated) of each group's prices.
 
@@ -83,7 +87,7 @@ def _with_group_median(
         F.median("price").alias("_median"), F.count(F.lit(1)).alias("_rows")
     )
     options = {} if hot_group_rows is None else {"min_hot_rows": hot_group_rows, "rows_per_split": max(1, hot_group_rows // 4)}
-    spread = [c for c in LISTING_KEYS if c not in keys]
+    spread = None if random_spread else [c for c in LISTING_KEYS if c not in keys]
     return join_group_stats(valid, stats, keys, "_rows", spread, **options).drop("_rows")
 
 
@@ -99,7 +103,9 @@ def drop_price_spikes(
     ``keys`` is the SKU-day by default; ``POOLED_SPIKE_KEYS`` pools each SKU
     over all days. Exactly ``factor`` × is kept; copies count in the median.
     """
-    joined = _with_group_median(valid_quotes(raw), keys, hot_group_rows=hot_group_rows)
+    joined = _with_group_median(
+        valid_quotes(raw), keys, hot_group_rows=hot_group_rows, random_spread=True
+    )
     kept = joined.filter(F.col("price") <= F.col("_median") * factor)
     return kept.select(*CLEAN_QUOTE_COLUMNS)
 
@@ -151,13 +157,23 @@ def clean_quotes(
 ) -> DataFrame:
     """The clean quote layer: rules 1-6 in order; ``date`` becomes a date."""
     valid = valid_quotes(raw)
-    joined = _with_group_median(valid, DAILY_SPIKE_KEYS, hot_group_rows=hot_group_rows)
+    joined = _with_group_median(
+        valid, DAILY_SPIKE_KEYS, hot_group_rows=hot_group_rows, random_spread=True
+    )
     kept = joined.filter(F.col("price") <= F.col("_median") * factor)
+    # Ordinary SKU-days are deduplicated on the join's own partitioning.
     w = Window.partitionBy("date", "sku_id", SPLIT, "platform", "shop_id").orderBy("quote_id")
+    ordinary = kept.filter(~F.col(HOT)).withColumn("_rank", F.row_number().over(w))
+    # Hot SKU-days were salted at random, so one listing (even a pile of
+    # identical copies) can sit in several splits: they are deduplicated by
+    # listing, and Spark's partial group limit keeps one row per listing in
+    # each task before the shuffle.
+    w_hot = Window.partitionBy(*LISTING_KEYS).orderBy("quote_id")
+    hot = kept.filter(F.col(HOT)).withColumn("_rank", F.row_number().over(w_hot))
     return (
-        kept.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
+        ordinary.filter(F.col("_rank") == 1)
         .select(*CLEAN_QUOTE_COLUMNS)
+        .unionByName(hot.filter(F.col("_rank") == 1).select(*CLEAN_QUOTE_COLUMNS))
     )
 
 

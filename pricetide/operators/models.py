@@ -162,7 +162,8 @@ def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -
     does not score, while a quote far from both does.
 
     Medians and spreads come from quantile sketches, and statistics are joined
-    back with hot groups split, so no group is gathered in one task.
+    back with hot groups split at random, so no group (not even a pile of
+    identical copies) is gathered in one task.
     """
     valid = valid_quotes(raw).withColumn("_lp", F.ln("price"))
     # Anything ten times today's market always scores above the threshold.
@@ -180,7 +181,7 @@ def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -
         .withColumn("_shop_med", F.when(F.col("_shop_rows") >= MIN_HABIT_QUOTES, F.col("_shop_med")))
         .drop("_shop_rows")
     )
-    with_day = join_group_stats(valid, day_stats, ["date", "sku_id"], "_rows", ["platform", "shop_id"])
+    with_day = join_group_stats(valid, day_stats, ["date", "sku_id"], "_rows", None)
     dev_day = F.abs(F.col("_lp") - F.col("_day_med"))
     # Spread per SKU: a sketch per (SKU, split), then the median of the splits,
     # joined back per split so a hot SKU stays spread over its tasks.

@@ -12,15 +12,18 @@ join splits such groups:
   groups' statistics. Any group left out of the list is no larger than the
   smallest listed one, hence holds at most ``max(min_hot_rows, total /
   max_hot_groups)`` rows.
-* A hot group's rows are spread over ``ceil(rows / rows_per_split)`` splits by
-  a hash of the ``spread`` columns and take their statistics from the
-  broadcast; the shuffle join that serves ordinary groups is keyed on the
-  group key plus the split, so a hot group no longer lands in one task.
+* A hot group's rows are spread over ``ceil(rows / rows_per_split)`` splits
+  and take their statistics from the broadcast; the shuffle join that serves
+  ordinary groups is keyed on the group key plus the split, so a hot group no
+  longer lands in one task. Rows are spread by a hash of the ``spread``
+  columns, or, with ``spread=None``, by a seeded random salt, which also
+  splits a group of identical copies.
 
-The result carries ``_split`` (0 for ordinary groups). Because ``_split`` is
-a function of the spread columns, a later window or aggregate keyed on
-``keys + _split + spread`` groups exactly as on ``keys + spread`` and reuses
-the join's partitioning.
+The result carries ``_split`` (0 for ordinary groups) and ``_hot``. With
+hashed spreading ``_split`` is a function of the spread columns, so a later
+window or aggregate keyed on ``keys + _split + spread`` groups exactly as on
+``keys + spread`` and reuses the join's partitioning; ordinary groups always
+have that property.
 """
 
 from __future__ import annotations
@@ -31,6 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = "_split"
+HOT = "_hot"
+# Seed of the random salt, so a recomputed partition gets the same splits.
+SALT_SEED = 20240301
 
 
 def join_group_stats(
@@ -38,7 +44,7 @@ def join_group_stats(
     stats: DataFrame,
     keys: Sequence[str],
     count_col: str,
-    spread: Sequence[str],
+    spread: Sequence[str] | None,
     *,
     max_hot_groups: int = 10_000,
     min_hot_rows: int = 1_000_000,
@@ -57,13 +63,20 @@ def join_group_stats(
             F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits"),
         )
     )
-    split_of_row = F.coalesce(
-        F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_splits")), F.lit(0)
-    ).cast("int")
-    tagged = rows.join(F.broadcast(hot), keys, "left").withColumn(SPLIT, split_of_row)
+    if spread is None:
+        salt = F.floor(F.rand(SALT_SEED) * F.col("_splits"))
+    else:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.col("_splits"))
+    split_of_row = F.coalesce(salt, F.lit(0)).cast("int")
+    tagged = (
+        rows.join(F.broadcast(hot), keys, "left")
+        .withColumn(SPLIT, split_of_row)
+        .withColumn(HOT, F.col("_splits").isNotNull())
+    )
     joined = tagged.join(stats.withColumn(SPLIT, F.lit(0)), keys + [SPLIT], "left")
     return joined.select(
         *rows.columns,
         SPLIT,
+        HOT,
         *[F.coalesce(F.col(c), F.col(f"_hot{c}")).alias(c) for c in values],
     )

@@ -206,3 +206,18 @@ def test_quarantine_and_clean_partition_the_raw_rows(spark, odd):
     assert clean.count() + rejected.count() == raw.count()
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= set(cleaning.REJECT_REASONS)
+
+
+def test_pile_of_identical_copies_in_a_hot_group(spark):
+    # Made-up re-delivery: one quote repeated 300 times beside ordinary quotes.
+    rows = [{"quote_id": 5, "price": 100.0, "shop_id": "dup"}] * 300
+    rows += [{"quote_id": 10 + i, "price": 100.0 + i, "shop_id": f"s{i % 7}"} for i in range(40)]
+    rows += [{"quote_id": 99, "price": 5000.0, "shop_id": "s1"}]
+    raw = quotes(spark, rows)
+    plain = cleaning.clean_quotes(raw)
+    split = cleaning.clean_quotes(raw, hot_group_rows=20)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+    assert plain.filter(F.col("shop_id") == "dup").count() == 1
+    spikes_plain = cleaning.drop_price_spikes(raw)
+    spikes_split = cleaning.drop_price_spikes(raw, hot_group_rows=20)
+    assert spikes_plain.count() == spikes_split.count() == 340
