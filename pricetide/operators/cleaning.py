@@ -126,29 +126,6 @@ def dedupe_quotes(df: DataFrame) -> DataFrame:
     )
 
 
-def _spike_and_duplicate(
-    valid: DataFrame,
-    *,
-    keys: Sequence[str],
-    factor: float,
-    hot_group_rows: int | None,
-) -> DataFrame:
-    """Tag rows passing rules 1-4 with ``_reason`` 'spike', 'duplicate' or null."""
-    joined = _with_group_median(valid, keys, hot_group_rows=hot_group_rows)
-    spike = ~(F.col("price") <= F.col("_median") * factor)
-    # Ranking non-spike rows first makes rank 1 the earliest surviving quote.
-    w = Window.partitionBy(*list(keys), SPLIT, *[c for c in LISTING_KEYS if c not in keys])
-    w = w.orderBy(F.col("_spike"), F.col("quote_id"))
-    return (
-        joined.withColumn("_spike", spike)
-        .withColumn("_rank", F.row_number().over(w))
-        .withColumn(
-            "_reason",
-            F.when(F.col("_spike"), F.lit("spike")).when(F.col("_rank") > 1, F.lit("duplicate")),
-        )
-    )
-
-
 def clean_quotes(
     raw: DataFrame,
     *,
@@ -177,6 +154,33 @@ def clean_quotes(
     )
 
 
+# Largest number of duplicate copies emitted by one task from one stored row.
+COPY_CHUNK = 100_000
+
+
+def _hot_duplicates(survivors: DataFrame) -> DataFrame:
+    """Duplicates among the surviving rows of hot SKU-days, found by aggregation.
+
+    The kept quote of a listing is its smallest ``quote_id`` (a partial
+    ``min``), identical copies are counted by grouping on every column (a pile
+    of copies collapses map-side), and the copies to reject are re-emitted in
+    chunks of at most ``COPY_CHUNK`` rows spread over tasks.
+    """
+    kept = survivors.groupBy(*LISTING_KEYS).agg(F.min("quote_id").alias("quote_id"))
+    kept = kept.select("quote_id", F.lit(1).alias("_kept"))
+    copies = survivors.groupBy(*CLEAN_QUOTE_COLUMNS, "_text").agg(F.count(F.lit(1)).alias("_n"))
+    dups = (
+        copies.join(kept, "quote_id", "left")
+        .withColumn("_dups", F.col("_n") - F.coalesce(F.col("_kept"), F.lit(0)))
+        .filter(F.col("_dups") > 0)
+    )
+    chunks = dups.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_dups") - 1) / COPY_CHUNK).cast("long")))
+    ).repartition("quote_id", "_chunk")
+    size = F.least(F.lit(COPY_CHUNK), F.col("_dups") - F.col("_chunk") * COPY_CHUNK).cast("int")
+    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
+
+
 def quarantine_rejected_quotes(
     raw: DataFrame,
     *,
@@ -186,7 +190,9 @@ def quarantine_rejected_quotes(
     """Every raw row the cleaning drops, as stored, with the first rule it failed.
 
     Kept rows plus quarantined rows equal the raw rows; of two identical
-    copies one is kept and the other is a duplicate.
+    copies one is kept and the other is a duplicate. Ordinary SKU-days rank
+    their listings with a window on the join's partitioning; hot SKU-days,
+    which may hold a very large pile of copies, use :func:`_hot_duplicates`.
     """
     day = parse_quote_day("date")
     early_reason = (
@@ -197,21 +203,33 @@ def quarantine_rejected_quotes(
     )
     tagged = raw.withColumn("_reason", early_reason)
     early = tagged.filter(F.col("_reason").isNotNull())
-    valid = tagged.filter(F.col("_reason").isNull()).withColumn("_text", F.col("date"))
-    valid = valid.withColumn("date", day)
-    late = _spike_and_duplicate(
-        valid.drop("_reason"),
-        keys=DAILY_SPIKE_KEYS,
-        factor=factor,
-        hot_group_rows=hot_group_rows,
-    ).filter(F.col("_reason").isNotNull())
-    late = late.withColumn("date", F.col("_text"))
-    cols = CLEAN_QUOTE_COLUMNS + ["_reason"]
-    return (
-        early.select(*cols)
-        .unionByName(late.select(*cols))
-        .withColumnRenamed("_reason", "reason")
+    valid = (
+        tagged.filter(F.col("_reason").isNull())
+        .drop("_reason")
+        .withColumn("_text", F.col("date"))
+        .withColumn("date", day)
     )
+    joined = _with_group_median(
+        valid, DAILY_SPIKE_KEYS, hot_group_rows=hot_group_rows, random_spread=True
+    ).withColumn("_spike", ~(F.col("price") <= F.col("_median") * factor))
+    spikes = joined.filter(F.col("_spike")).withColumn("_reason", F.lit("spike"))
+    survivors = joined.filter(~F.col("_spike"))
+    w = Window.partitionBy("date", "sku_id", SPLIT, "platform", "shop_id").orderBy("quote_id")
+    ordinary = (
+        survivors.filter(~F.col(HOT))
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") > 1)
+        .withColumn("_reason", F.lit("duplicate"))
+    )
+    hot = _hot_duplicates(survivors.filter(F.col(HOT))).withColumn("_reason", F.lit("duplicate"))
+    cols = CLEAN_QUOTE_COLUMNS + ["_reason"]
+    late = [
+        part.withColumn("date", F.col("_text")).select(*cols) for part in (spikes, ordinary, hot)
+    ]
+    out = early.select(*cols)
+    for part in late:
+        out = out.unionByName(part)
+    return out.withColumnRenamed("_reason", "reason")
 
 
 def select_date_range(

@@ -221,3 +221,6 @@ def test_pile_of_identical_copies_in_a_hot_group(spark):
     spikes_plain = cleaning.drop_price_spikes(raw)
     spikes_split = cleaning.drop_price_spikes(raw, hot_group_rows=20)
     assert spikes_plain.count() == spikes_split.count() == 340
+    rejected = cleaning.quarantine_rejected_quotes(raw, hot_group_rows=20)
+    assert rejected.filter(F.col("reason") == "duplicate").count() == 299
+    assert rejected.count() + split.count() == raw.count()
