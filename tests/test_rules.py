@@ -222,5 +222,7 @@ def test_pile_of_identical_copies_in_a_hot_group(spark):
     spikes_split = cleaning.drop_price_spikes(raw, hot_group_rows=20)
     assert spikes_plain.count() == spikes_split.count() == 340
     rejected = cleaning.quarantine_rejected_quotes(raw, hot_group_rows=20)
-    assert rejected.filter(F.col("reason") == "duplicate").count() == 299
+    # 299 extra copies of the pile, plus 40 ordinary quotes over 7 shop listings.
+    assert rejected.filter(F.col("reason") == "duplicate").count() == 299 + (40 - 7)
+    assert rejected.filter(F.col("reason") == "spike").count() == 1
     assert rejected.count() + split.count() == raw.count()
