@@ -244,9 +244,11 @@ def start_audit_stream(
 ) -> StreamingQuery:
     """Running violation counts per rule, updated after every micro-batch.
 
-    Each row is expanded into the rules it violates and counted by a stateful
-    streaming aggregate with eleven keys; every batch rewrites the full count
-    table, rules without violations included.
+    Each micro-batch counts its own violations with an ordinary aggregate and
+    stores them as eleven delta rows under its batch id (overwritten if the
+    batch is replayed); the published table, rewritten after every batch, is
+    the sum of all deltas, rules without violations included. The running
+    state is therefore eleven rows per batch, not a keyed state store.
     """
     day = parse_quote_day("date")
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
@@ -262,29 +264,34 @@ def start_audit_stream(
         "unknown_category": F.col("category_l1").isNotNull() & ~F.col("category_l1").isin(*known_categories),
         "unknown_platform": F.col("platform").isNotNull() & ~F.col("platform").isin(*known_platforms),
     }
-    flags = F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in checks.items()])
-    counts = (
-        stream.select(F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("rule"))
-        .groupBy("rule")
-        .agg(F.count(F.lit(1)).alias("violations"))
-    )
     missing_columns = sum(1 for c in quality.REQUIRED_COLUMNS if c not in stream.columns)
+    deltas = _path(root, "audit_deltas")
     out = _path(root, "audit")
+    rules = list(quality.AUDIT_RULES)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rules = spark.createDataFrame([(r,) for r in quality.AUDIT_RULES], "rule string")
-        full = rules.join(batch, "rule", "left").select(
-            "rule",
-            F.when(F.col("rule") == "required_columns", F.lit(missing_columns).cast("bigint"))
-            .otherwise(F.coalesce("violations", F.lit(0).cast("bigint")))
-            .alias("violations"),
+        counts = batch.agg(
+            *[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in checks.items()]
+        ).withColumn("required_columns", F.lit(missing_columns).cast("bigint"))
+        stacked = ", ".join(f"'{r}', `{r}`" for r in rules)
+        counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, violations)").write.mode(
+            "overwrite"
+        ).parquet(_path(deltas, f"batch={batch_id}"))
+        totals = (
+            spark.read.parquet(deltas)
+            .filter(F.col("batch") <= batch_id)
+            .groupBy("rule")
+            .agg(
+                F.when(F.col("rule") == "required_columns", F.lit(missing_columns).cast("bigint"))
+                .otherwise(F.sum("violations"))
+                .alias("violations")
+            )
         )
-        full.write.mode("overwrite").parquet(out)
+        totals.coalesce(1).write.mode("overwrite").parquet(out)
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
