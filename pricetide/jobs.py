@@ -18,6 +18,7 @@ from pricetide.operators import (
     basket,
     cleaning,
     indices,
+    markets,
     models,
     quality,
     reports,
@@ -516,3 +517,15 @@ def quote_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def summarize(spark: SparkSession, folder: str) -> DataFrame:
     """SKU, category and market summaries stacked under a level column."""
     return reports.summaries_long(*_summaries(spark, folder, shared=True))
+
+
+
+# Cross-shop and cross-platform prices ------------------------------------------
+
+
+def sku_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.sku_price_dispersion(_clean(spark, folder))
+
+
+def platform_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.platform_price_gap(_clean(spark, folder))
