@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_quote_day
 from pricetide.operators import cleaning, summaries
-from pricetide.plans.layers import SUMMARY_SCHEMAS, layer_path, read_layer, read_summary
+from pricetide.plans.layers import layer_path, read_layer, read_summary
 from pricetide.schemas import SKU_DAILY
 from pricetide.sinks.files import write_daily_partitions
 
@@ -79,5 +79,3 @@ def merge_late_quotes(
     write_daily_partitions(staged, layer_path(root, "sku_daily"), fmt="parquet")
     return read_summary(spark, root, "sku_daily")
 
-
-__all__ = ["SUMMARY_SCHEMAS", "append_new_days", "late_rows", "merge_late_quotes", "write_summaries"]

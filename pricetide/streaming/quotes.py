@@ -23,8 +23,6 @@ State lives in tables under a shared run folder, not in executor memory:
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +33,6 @@ from pricetide.functions.dates import parse_quote_day
 from pricetide.functions.numeric import nan_to_null
 from pricetide.operators import cleaning, quality, summaries
 from pricetide.plans.layers import read_clean_layer, read_summary
-from pricetide.schemas import LISTING_KEYS
 from pricetide.sinks.files import write_daily_partitions
 
 LATENESS_DAYS = 3
@@ -320,5 +317,3 @@ def late_rows_output(spark: SparkSession, root: str) -> DataFrame:
 def audit_output(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_path(root, "audit"))
 
-
-Runner = Callable[[DataFrame, int], None]
