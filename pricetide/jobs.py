@@ -66,24 +66,29 @@ def _indices(spark: SparkSession, folder: str, *, shared: bool = False) -> dict[
 
 
 def clean_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean quote layer: the six cleaning rules in order."""
     return _clean(spark, folder)
 
 
 def drop_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes passing rules 1-4 and priced at most ten times their SKU-day median."""
     return cleaning.drop_price_spikes(read_price_quotes(spark, folder))
 
 
 def drop_price_spikes_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    """The same spike rule against each SKU's median over all quote days."""
     return cleaning.drop_price_spikes(
         read_price_quotes(spark, folder), keys=cleaning.POOLED_SPIKE_KEYS
     )
 
 
 def dedupe_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest quote of each shop listing and quote day."""
     return cleaning.dedupe_quotes(read_price_quotes(spark, folder))
 
 
 def quarantine_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected raw quote with the first cleaning rule it failed."""
     return cleaning.quarantine_rejected_quotes(read_price_quotes(spark, folder))
 
 
@@ -91,18 +96,22 @@ def quarantine_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily SKU summary of the clean quotes."""
     return _summaries(spark, folder)[0]
 
 
 def category_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily top-category summary, means of SKU means."""
     return _summaries(spark, folder)[1]
 
 
 def overall_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily market summary over all SKUs."""
     return _summaries(spark, folder)[2]
 
 
 def quote_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, mean price and total sales of the clean quotes."""
     return summaries.quote_totals(_clean(spark, folder))
 
 
@@ -110,38 +119,46 @@ def quote_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed-base SKU index with change from the previous observed day."""
     sku, _, _ = _summaries(spark, folder)
     return indices.sku_index(sku, BASE_DATE)
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales-weighted category index with its change."""
     return _indices(spark, folder)["category"]
 
 
 def category_index_matched_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Category index renormalised over SKUs with a base price."""
     sku, _, _ = _summaries(spark, folder)
     return indices.category_index(indices.sku_index(sku, BASE_DATE), matched_only=True)
 
 
 def overall_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily overall index, the sales-weighted mean of category indices."""
     return _indices(spark, folder)["overall"]
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day except the base date, the largest SKU rises and falls."""
     return _indices(spark, folder)["top"]
 
 
 def category_top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and top category, the five largest rises and falls, ranked."""
     sku, _, _ = _summaries(spark, folder)
     return indices.category_top_movers(indices.sku_index(sku, BASE_DATE), BASE_DATE)
 
 
 def sales_share(spark: SparkSession, folder: str) -> DataFrame:
+    """SKU shares of category-day sales and category shares of the day."""
     sku, cat, _ = _summaries(spark, folder, shared=True)
     return indices.sales_share(sku, cat)
 
 
 def chained_overall_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Chain-linked overall index over SKUs seen on consecutive days."""
     return indices.chained_overall_index(_clean(spark, folder))
 
 
@@ -149,11 +166,13 @@ def chained_overall_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Overall index and change beside the day's totals, camelCase fields."""
     sku, _, ovr = _summaries(spark, folder, shared=True)
     return reports.daily_report(indices.compute_indices(sku, BASE_DATE)["overall"], ovr)
 
 
 def category_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Category index and change beside the category's totals."""
     sku, cat, _ = _summaries(spark, folder, shared=True)
     return reports.category_daily_report(indices.compute_indices(sku, BASE_DATE)["category"], cat)
 
@@ -164,48 +183,59 @@ def _index_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_long(spark: SparkSession, folder: str) -> DataFrame:
+    """All index levels in one long table."""
     return _index_long(spark, folder)
 
 
 def index_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Days, lowest and highest value of the overall index."""
     return reports.index_range(_indices(spark, folder)["overall"])
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten earliest days of the market summary."""
     return reports.overview(_summaries(spark, folder)[2])
 
 
 def category_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten category-days by date and category."""
     return reports.category_overview(_summaries(spark, folder)[1])
 
 
 def top_sku_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten SKU-days with the highest sales."""
     return reports.top_sku_days(_summaries(spark, folder)[0])
 
 
 def index_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall index series in date order."""
     return reports.index_trend(_index_long(spark, folder))
 
 
 def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The last day's ten categories with the largest index change."""
     return reports.category_ranking(_index_long(spark, folder), LAST_DATE)
 
 
 def category_top_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """One category-day's twenty best-selling SKU rows."""
     # The default view is the digital-communications category on the last day.
     return reports.category_top_skus(_summaries(spark, folder)[0], "数码通讯", LAST_DATE)
 
 
 def sku_index_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship SKU's rows of the long index table."""
     # The default view follows the flagship phone, the most-quoted SKU.
     return reports.sku_index_trend(_index_long(spark, folder), "SKU000000007")
 
 
 def monthly_index_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: days, first, last, lowest and highest overall index."""
     return reports.monthly_index_summary(_indices(spark, folder)["overall"])
 
 
 def promo_day_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion days, weekends and ordinary days compared."""
     sku, _, ovr = _summaries(spark, folder, shared=True)
     return reports.promo_day_summary(ovr, indices.compute_indices(sku, BASE_DATE)["overall"])
 
@@ -222,18 +252,22 @@ def _basket(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def leaf_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The leaf level of the basket category tree."""
     return basket.leaf_categories(read_basket_categories(spark, folder))
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The product master reduced to each product's last line."""
     return basket.latest_per_key(read_basket_products(spark, folder))
 
 
 def basket_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket products: each product's latest line in a leaf category."""
     return _basket(spark, folder)["members"]
 
 
 def basket_base_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Base-date price of every basket product that has one."""
     b = _basket(spark, folder)
     return basket.basket_base_prices(
         b["members"], basket.dated_prices(read_basket_prices(spark, folder)), BASE_DATE
@@ -241,28 +275,34 @@ def basket_base_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_relatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price row of a basket product as a relative to its base price."""
     return _basket(spark, folder)["relatives"]
 
 
 def basket_category_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily weighted index of each basket leaf category with its weight."""
     return _basket(spark, folder)["category"]
 
 
 def basket_index_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket index at every level of the category tree and the root."""
     return basket.basket_index_by_level(
         _basket(spark, folder)["category"], read_basket_categories(spark, folder)
     )
 
 
 def category_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ancestor of every basket category with its distance."""
     return basket.category_ancestry(read_basket_categories(spark, folder))
 
 
 def read_dated_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket price rows dated from their file names."""
     return basket.dated_prices(read_basket_prices(spark, folder))
 
 
 def index_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales-weighted and fixed-basket indices side by side per day."""
     sales_weighted = _indices(spark, folder, shared=True)["overall"].select(
         "date", F.col("index").alias("sales_weighted")
     )
@@ -291,33 +331,40 @@ KNOWN_PLATFORMS = ("星河商城", "橙子拼团", "青禾优选")
 
 
 def audit_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each raw-quote data rule, one row per rule."""
     return quality.audit_quotes(
         read_price_quotes(spark, folder), BASE_DATE, LAST_DATE, KNOWN_CATEGORIES, KNOWN_PLATFORMS
     )
 
 
 def sku_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of raw SKUs that survive cleaning, against 80 percent."""
     raw = read_price_quotes(spark, folder)
     return quality.sku_coverage(raw, cleaning.clean_quotes(raw))
 
 
 def duplicate_quote_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop listings quoted more than once on a day, and the kept quote."""
     return quality.duplicate_quote_groups(read_price_quotes(spark, folder))
 
 
 def late_quote_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes collected after their quote day, by day and delay."""
     return quality.late_quote_report(read_price_quotes(spark, folder))
 
 
 def skus_without_base(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs with no base-date summary row."""
     return quality.skus_without_base(_summaries(spark, folder)[0], BASE_DATE)
 
 
 def sku_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days inside a SKU's observed span with no summary row."""
     return quality.sku_coverage_gaps(_summaries(spark, folder)[0])
 
 
 def sku_price_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily SKU price panel with gaps carried forward."""
     return quality.sku_price_carry_forward(_clean(spark, folder))
 
 
@@ -325,14 +372,17 @@ def sku_price_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_sku_median_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median price per SKU-day with a rank bound."""
     return approx.approx_sku_median_price(read_price_quotes(spark, folder))
 
 
 def approx_distinct_shops(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes and approximate distinct shops per day and platform."""
     return approx.approx_distinct_shops(_clean(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile prices per category-day."""
     return approx.approx_price_quantiles(_clean(spark, folder))
 
 
@@ -340,18 +390,22 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, least-squares slope of log sales on log price."""
     return models.category_price_elasticity(_summaries(spark, folder)[0])
 
 
 def promo_uplift_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, least-squares effect of promotion days and weekends."""
     return models.promo_uplift_model(_summaries(spark, folder)[0])
 
 
 def overall_index_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall index forecast for the next seven days."""
     return models.overall_index_forecast(_indices(spark, folder)["overall"])
 
 
 def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust price-anomaly score of every valid quote."""
     return models.quote_anomaly_scores(read_price_quotes(spark, folder))
 
 
@@ -359,25 +413,30 @@ def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw quotes projected to the eight narrow warehouse columns."""
     return warehouse.conform_quotes(read_price_quotes(spark, folder))
 
 
 def clean_quotes_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse cleaning of the narrow quotes."""
     return warehouse.clean_quotes_basic(warehouse.conform_quotes(read_price_quotes(spark, folder)))
 
 
 def sku_daily_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse SKU-day summary: unrounded mean, sales and rows."""
     return summaries.sku_daily_basic(
         warehouse.clean_quotes_basic(warehouse.conform_quotes(read_price_quotes(spark, folder)))
     )
 
 
 def select_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes of every day of the quote calendar, day parsed."""
     # The default run covers the whole quote calendar.
     return cleaning.select_date_range(read_price_quotes(spark, folder), BASE_DATE, LAST_DATE)
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every quote's date text, parsed day and validity flag."""
     return cleaning.normalize_dates(read_price_quotes(spark, folder))
 
 
@@ -429,11 +488,13 @@ def load_monthly_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three warehouse layers; rows stored per layer and month."""
     root = storage.new_run_folder(spark, "warehouse_load_run")
     return warehouse_run.warehouse_load_run(spark, read_price_quotes(spark, folder), root)
 
 
 def basket_index_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed-basket index series, also published as one JSON array."""
     feed = layer_path(storage.new_run_folder(spark, "basket_index_run"), "basket_index")
     return basket_run.basket_index_run(
         read_basket_categories(spark, folder),
@@ -524,8 +585,10 @@ def summarize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of shop prices per SKU-day."""
     return markets.sku_price_dispersion(_clean(spark, folder))
 
 
 def platform_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each platform's mean price against the cross-platform mean per SKU-day."""
     return markets.platform_price_gap(_clean(spark, folder))
