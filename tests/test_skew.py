@@ -1,0 +1,37 @@
+"""The hot-group join: right statistics on every row, hot groups spread out."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from pricetide.operators.skew import HOT, SPLIT, join_group_stats
+
+
+def _rows(spark):
+    # Made-up groups: "big" holds 400 rows, "mid" 120, the rest 3 each.
+    data = [("big", i) for i in range(400)] + [("mid", i) for i in range(120)]
+    data += [(f"g{k}", i) for k in range(30) for i in range(3)]
+    return spark.createDataFrame(data, "key string, n int")
+
+
+def test_every_row_gets_its_group_statistic(spark):
+    rows = _rows(spark)
+    stats = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.max("n").alias("top"))
+    out = join_group_stats(rows, stats, ["key"], "rows", None, min_hot_rows=100, rows_per_split=50)
+    assert out.count() == rows.count()
+    expected = {r.key: r.top for r in stats.collect()}
+    assert all(r.top == expected[r.key] for r in out.select("key", "top").collect())
+    splits = {r.key: r.n for r in out.groupBy("key").agg(F.countDistinct(SPLIT).alias("n")).collect()}
+    assert splits["big"] > 1 and splits["mid"] > 1 and splits["g0"] == 1
+    assert out.filter(F.col(HOT)).select("key").distinct().count() == 2
+
+
+def test_hot_list_is_bounded(spark):
+    rows = _rows(spark)
+    stats = rows.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+    out = join_group_stats(rows, stats, ["key"], "rows", ["n"], max_hot_groups=1, min_hot_rows=100, rows_per_split=50)
+    hot = {r.key for r in out.filter(F.col(HOT)).select("key").distinct().collect()}
+    assert hot == {"big"}
+    # Hashed spreading keeps equal spread values in one split.
+    per_value = out.filter(F.col("key") == "big").groupBy("n").agg(F.countDistinct(SPLIT).alias("s"))
+    assert per_value.filter(F.col("s") > 1).count() == 0
