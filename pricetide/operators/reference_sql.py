@@ -464,3 +464,28 @@ SELECT {_QUOTE_COLS} FROM parsed WHERE date BETWEEN DATE '2024-03-01' AND DATE '
 NORMALIZE_DATES = _with(_PARSED) + """
 SELECT q.quote_id, q.date AS date_text, p.date, p.date IS NOT NULL AS valid
 FROM price_quotes q POSITIONAL JOIN parsed p"""
+
+QUARANTINE_REJECTED_QUOTES = _with(_PARSED) + f""",
+tagged AS (
+  SELECT q.*, p.date AS day, p.price AS clean_price,
+         CASE WHEN p.date IS NULL THEN 'date'
+              WHEN p.price IS NULL OR p.price <= 0 THEN 'price'
+              WHEN q.sales IS NULL OR q.sales < 0 THEN 'sales'
+              WHEN q.product_name IS NULL OR q.product_name = '' THEN 'name' END AS early
+  FROM price_quotes q POSITIONAL JOIN parsed p
+),
+valid AS (
+  SELECT *, median(clean_price) OVER (PARTITION BY day, sku_id) AS med FROM tagged WHERE early IS NULL
+),
+ranked AS (
+  SELECT *, clean_price > med * 10 AS spike,
+         row_number() OVER (PARTITION BY day, sku_id, platform, shop_id
+                            ORDER BY clean_price > med * 10, quote_id) AS rn
+  FROM valid
+)
+SELECT {_QUOTE_COLS.replace("price,", "CASE WHEN isnan(price) THEN NULL ELSE price END AS price,", 1)}, early AS reason
+FROM tagged WHERE early IS NOT NULL
+UNION ALL
+SELECT {_QUOTE_COLS.replace("price,", "CASE WHEN isnan(price) THEN NULL ELSE price END AS price,", 1)},
+       CASE WHEN spike THEN 'spike' ELSE 'duplicate' END
+FROM ranked WHERE spike OR rn > 1"""

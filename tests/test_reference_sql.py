@@ -63,6 +63,7 @@ CASES = {
     "select_date_range": (jobs.select_date_range, sql.SELECT_DATE_RANGE),
     "normalize_dates": (jobs.normalize_dates, sql.NORMALIZE_DATES),
     "basket_index": (jobs.basket_overall_index, sql.BASKET_INDEX),
+    "quarantine_rejected_quotes": (jobs.quarantine_rejected_quotes, sql.QUARANTINE_REJECTED_QUOTES),
 }
 
 
