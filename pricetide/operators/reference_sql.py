@@ -489,3 +489,23 @@ UNION ALL
 SELECT {_QUOTE_COLS.replace("price,", "CASE WHEN isnan(price) THEN NULL ELSE price END AS price,", 1)},
        CASE WHEN spike THEN 'spike' ELSE 'duplicate' END
 FROM ranked WHERE spike OR rn > 1"""
+
+# Shops and marketplaces -----------------------------------------------------
+
+SKU_PRICE_DISPERSION = _with(_PARSED, _VALID, _CLEAN) + """
+SELECT date, sku_id, count(*) AS quotes, count(DISTINCT shop_id) AS shops,
+       min(price) AS min_price, max(price) AS max_price,
+       max(price) / nullif(min(price), 0) AS spread_ratio,
+       stddev_pop(price) / nullif(avg(price), 0) AS cv
+FROM clean GROUP BY ALL"""
+
+PLATFORM_PRICE_GAP = _with(_PARSED, _VALID, _CLEAN) + """,
+per_platform AS (
+  SELECT date, sku_id, platform,
+         CAST(sum(CAST(price AS DECIMAL(18,6))) AS DOUBLE) / count(price) AS platform_price,
+         count(*) AS quotes
+  FROM clean GROUP BY ALL
+)
+SELECT *, avg(platform_price) OVER (PARTITION BY date, sku_id) AS market_price,
+       round_even((platform_price / nullif(avg(platform_price) OVER (PARTITION BY date, sku_id), 0) - 1) * 100 * 100, 0) / 100 + 0.0 AS gap_pct
+FROM per_platform"""

@@ -64,6 +64,8 @@ CASES = {
     "normalize_dates": (jobs.normalize_dates, sql.NORMALIZE_DATES),
     "basket_index": (jobs.basket_overall_index, sql.BASKET_INDEX),
     "quarantine_rejected_quotes": (jobs.quarantine_rejected_quotes, sql.QUARANTINE_REJECTED_QUOTES),
+    "sku_price_dispersion": (jobs.sku_price_dispersion, sql.SKU_PRICE_DISPERSION),
+    "platform_price_gap": (jobs.platform_price_gap, sql.PLATFORM_PRICE_GAP),
 }
 
 
