@@ -509,3 +509,38 @@ per_platform AS (
 SELECT *, avg(platform_price) OVER (PARTITION BY date, sku_id) AS market_price,
        round_even((platform_price / nullif(avg(platform_price) OVER (PARTITION BY date, sku_id), 0) - 1) * 100 * 100, 0) / 100 + 0.0 AS gap_pct
 FROM per_platform"""
+
+# What the storing jobs read back --------------------------------------------
+
+WRITE_DAILY_PARTITIONS = _with(_PARSED, _VALID, _CLEAN) + """
+SELECT date AS dt, count(*) AS rows, CAST(sum(sales) AS BIGINT) AS sales FROM clean GROUP BY ALL"""
+
+WRITE_SUMMARY_CSV = _CHAIN + """
+SELECT 'sku' AS name, count(*) AS rows, CAST(sum(total_sales) AS BIGINT) AS total_sales FROM sku_daily
+UNION ALL SELECT 'category', count(*), CAST(sum(total_sales) AS BIGINT) FROM category_daily
+UNION ALL SELECT 'overall', count(*), CAST(sum(total_sales) AS BIGINT) FROM overall_daily"""
+
+LOAD_MONTHLY_TABLE = _with(_PARSED, _NARROW) + """
+SELECT strftime(date, '%Y%m') AS month, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM basic GROUP BY ALL"""
+
+WAREHOUSE_LOAD_RUN = _with(_PARSED, _NARROW) + """,
+summary AS (SELECT date FROM basic GROUP BY date, sku_id, product_name, category_l1, category_l2, brand)
+SELECT 'raw' AS layer, strftime(date, '%Y%m') AS month, count(*) AS rows FROM narrow GROUP BY ALL
+UNION ALL SELECT 'clean', strftime(date, '%Y%m'), count(*) FROM basic GROUP BY ALL
+UNION ALL SELECT 'sku_daily', strftime(date, '%Y%m'), count(*) FROM summary GROUP BY ALL"""
+
+LAYER_COUNTS = _CHAIN + """
+SELECT 'raw' AS layer, (SELECT count(*) FROM price_quotes) AS rows
+UNION ALL SELECT 'clean', (SELECT count(*) FROM clean)
+UNION ALL SELECT 'removed', (SELECT count(*) FROM price_quotes) - (SELECT count(*) FROM clean)
+UNION ALL SELECT 'sku_daily', (SELECT count(*) FROM sku_daily)
+UNION ALL SELECT 'category_daily', (SELECT count(*) FROM category_daily)
+UNION ALL SELECT 'overall_daily', (SELECT count(*) FROM overall_daily)"""
+
+RESUME_AFTER_STOP = _CHAIN + """,
+r AS (SELECT date, count(*) AS raw_rows FROM parsed WHERE date IS NOT NULL GROUP BY date),
+c AS (SELECT date, count(*) AS clean_rows FROM clean GROUP BY date),
+s AS (SELECT date, count(*) AS sku_days FROM sku_daily GROUP BY date)
+SELECT r.date, r.raw_rows, coalesce(c.clean_rows, 0) AS clean_rows, coalesce(s.sku_days, 0) AS sku_days
+FROM r LEFT JOIN c USING (date) LEFT JOIN s USING (date)"""

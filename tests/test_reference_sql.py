@@ -66,6 +66,12 @@ CASES = {
     "quarantine_rejected_quotes": (jobs.quarantine_rejected_quotes, sql.QUARANTINE_REJECTED_QUOTES),
     "sku_price_dispersion": (jobs.sku_price_dispersion, sql.SKU_PRICE_DISPERSION),
     "platform_price_gap": (jobs.platform_price_gap, sql.PLATFORM_PRICE_GAP),
+    "write_daily_partitions": (jobs.write_daily_partitions, sql.WRITE_DAILY_PARTITIONS),
+    "write_summary_csv": (jobs.write_summary_csv, sql.WRITE_SUMMARY_CSV),
+    "write_json_records": (jobs.write_json_records, sql.SKU_INDEX),
+    "load_monthly_table": (jobs.load_monthly_table, sql.LOAD_MONTHLY_TABLE),
+    "warehouse_load_run": (jobs.warehouse_load_run, sql.WAREHOUSE_LOAD_RUN),
+    "layer_counts": (jobs.layer_counts, sql.LAYER_COUNTS),
 }
 
 
