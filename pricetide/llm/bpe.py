@@ -145,7 +145,7 @@ class Numbers(dict):
 class Encoder:
     """Encodes texts; remembers up to ``keep`` pieces between batches."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
         self.vocabulary, self.keep = vocabulary, keep
         names = sorted(map(regex.escape, vocabulary.special), key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(names)})") if names else None
@@ -211,7 +211,7 @@ class Encoder:
         return found
 
 
-def runs(texts: list[str | None], most: int = 12_000_000) -> Iterator[list[str]]:
+def runs(texts: list[str | None], most: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about ``most`` characters together; null counts as empty."""
     run, size = [], 0
     for text in texts:
@@ -243,10 +243,10 @@ def encode(
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(Vocabulary(vocabulary))
         for batch in batches:
-            found = [ids for run in runs(batch.to_pylist()) for ids in encoder.encode(run)]
-            offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = np.concatenate([*found, np.empty(0, np.int32)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            for run in runs(batch.to_pylist()):
+                found = encoder.encode(run)
+                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
 
     return docs.withColumn(ids_col, token_ids(F.col(text_col)))
 
