@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm import bpe, language, toxicity
+from pricetide.llm import (
+    bpe,
+    covertree,
+    language,
+    licenses,
+    lines,
+    mixing,
+    multiindex,
+    simhash,
+    toxicity,
+    warc,
+)
 from pricetide.sources.tables import read_table
+from pricetide.storage import new_run_folder
 
 
 def _held_out(parts: int, part: int) -> F.Column:
@@ -51,3 +63,58 @@ def token_round_trip(
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the near-duplicate class it belongs to."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors of cosine 0.9 or more to each other: link counts, classes and the vector kept."""
+    return covertree.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product with every twentieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return multiindex.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def web_archive_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC files and found again in their merged capture index."""
+    stored = new_run_folder(spark, "web_archives")
+    warc.write_archives(read_table(spark, folder, "pages"), f"{stored}/archives")
+    warc.index_archives(spark, f"{stored}/archives").write.parquet(f"{stored}/runs")
+    captures = warc.merge_runs(spark.read.parquet(f"{stored}/runs"))
+
+    def page(name: str) -> F.Column:
+        number = F.substring_index(name, ":", -1)
+        return F.when(number != "", number).cast("bigint")
+
+    return captures.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "url_key",
+        "captured",
+    )
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that earlier documents have already."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_recurring_lines(docs)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's slot in a mix in which no source outweighs all others together."""
+    return mixing.mix(read_table(spark, folder, "documents").select("doc_id", "source"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    docs = read_table(spark, folder, "documents")
+    return licenses.scan_licenses(docs.select("doc_id", "text")).drop("text")
