@@ -33,7 +33,7 @@ FAMILIES = {
 }
 
 UNDETERMINED = "und"
-BITS = 13
+BITS = 12
 
 
 @dataclass
@@ -74,7 +74,7 @@ def fit_languages(
     lang_col: str = "lang",
     id_col: str = "doc_id",
     families: dict[str, str] = FAMILIES,
-    per_language: int = 250,
+    per_language: int = 200,
 ) -> LanguageModel:
     """Train on at most ``per_language`` whole texts of each language in ``lang_col``.
 

@@ -81,20 +81,22 @@ def lookups(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
 
     Of two values that a flip leads to from each other, only the smaller one looks.
     """
-    found = []
-    for k, (mask, flips) in enumerate(segment_balls(max_bits, segments)):
+
+    def entry(segment: int, value: F.Column, home: bool) -> F.Column:
+        parts = {"segment": F.lit(segment), "value": value, "home": F.lit(home)}
+        return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+    def entries(segment: int, mask: int, flips: list[int]) -> F.Column:
         value = F.col("fp").bitwiseAND(F.lit(mask))
-        home = F.array(F.struct(F.lit(k).alias("segment"), value.alias("value"), F.lit(True).alias("home")))
-        looks = F.transform(
-            F.filter(
-                F.transform(F.lit(flips or None).cast("array<bigint>"), value.bitwiseXOR),
-                lambda other, value=value: other > value,
-            ),
-            lambda other, k=k: F.struct(
-                F.lit(k).alias("segment"), other.alias("value"), F.lit(False).alias("home")
-            ),
-        )
-        found += [home, looks] if flips else [home]
+        home = F.array(entry(segment, value, True))
+        if not flips:
+            return home
+        around = F.transform(F.array(*map(F.lit, flips)).cast("array<bigint>"), value.bitwiseXOR)
+        larger = F.filter(around, lambda other: other > value)
+        return F.concat(home, F.transform(larger, lambda other: entry(segment, other, False)))
+
+    balls = enumerate(segment_balls(max_bits, segments))
+    found = [entries(segment, mask, flips) for segment, (mask, flips) in balls]
     return prints.select("fp", F.inline(F.concat(*found)))
 
 
