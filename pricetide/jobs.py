@@ -35,6 +35,7 @@ from pricetide.sources import (
     read_basket_products,
     read_price_quotes,
 )
+from pricetide.sources.tables import read_table
 
 BASE_DATE = "2024-03-01"
 LAST_DATE = "2024-05-29"
@@ -84,12 +85,15 @@ def drop_price_spikes_pooled(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest quote of each shop listing and quote day."""
-    return cleaning.dedupe_quotes(read_price_quotes(spark, folder))
+    return cleaning.dedupe_quotes(read_table(spark, folder, "price_quotes"))
 
 
 def quarantine_rejected_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected raw quote with the first cleaning rule it failed."""
-    return cleaning.quarantine_rejected_quotes(read_price_quotes(spark, folder))
+    """Store every rejected raw quote with the first cleaning rule it failed, and read them back."""
+    path = layer_path(storage.new_run_folder(spark, "quarantine"), "quotes")
+    raw = read_table(spark, folder, "price_quotes")
+    cleaning.quarantine_rejected_quotes(raw).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Summaries ------------------------------------------------------------------
@@ -432,7 +436,9 @@ def sku_daily_basic(spark: SparkSession, folder: str) -> DataFrame:
 def select_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes of every day of the quote calendar, day parsed."""
     # The default run covers the whole quote calendar.
-    return cleaning.select_date_range(read_price_quotes(spark, folder), BASE_DATE, LAST_DATE)
+    return cleaning.select_date_range(
+        read_table(spark, folder, "price_quotes"), BASE_DATE, LAST_DATE
+    )
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,9 +479,20 @@ def write_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_json_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the SKU index as JSON Lines and parse it back."""
+    """Publish the SKU index as JSON Lines and parse it back.
+
+    The overall index, the daily report and the basket index are published beside it, each as one
+    JSON array.
+    """
+    root = storage.new_run_folder(spark, "write_json_records")
+    for name, feed in (
+        ("overall_index", overall_index),
+        ("daily_report", daily_report),
+        ("basket_index", basket_overall_index),
+    ):
+        sinks.write_json_array(feed(spark, folder), layer_path(root, name))
     si = sku_index(spark, folder)
-    path = layer_path(storage.new_run_folder(spark, "write_json_records"), "sku_index")
+    path = layer_path(root, "sku_index")
     sinks.write_json_records(si, path)
     return spark.read.schema(si.schema).json(path)
 

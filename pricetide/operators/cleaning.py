@@ -34,8 +34,8 @@ def with_quote_day(raw: DataFrame) -> DataFrame:
 
 
 def price_ok() -> F.Column:
-    # NaN has been turned into null on entry, so ``> 0`` is enough.
-    return F.col("price").isNotNull() & (F.col("price") > 0)
+    # Spark orders NaN above every number.
+    return F.col("price").isNotNull() & ~F.isnan("price") & (F.col("price") > 0)
 
 
 def sales_ok() -> F.Column:

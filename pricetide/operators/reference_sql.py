@@ -135,8 +135,11 @@ DROP_PRICE_SPIKES_POOLED = (
     " FROM valid) WHERE price <= med * 10"
 )
 
+# The same with prices as stored, NaN included.
+_PARSED_AS_STORED = _PARSED.replace("CASE WHEN isnan(price) THEN NULL ELSE price END AS price", "price AS price")
+
 DEDUPE_QUOTES = (
-    _with(_PARSED)
+    _with(_PARSED_AS_STORED)
     + f"\nSELECT {_QUOTE_COLS} FROM (SELECT *, row_number() OVER ("
     "PARTITION BY date, sku_id, platform, shop_id ORDER BY quote_id) AS rn"
     " FROM parsed WHERE date IS NOT NULL) WHERE rn = 1"
@@ -458,7 +461,7 @@ SELECT date, sku_id, product_name, category_l1, category_l2, brand,
        CAST(sum(sales) AS BIGINT) AS total_sales, count(*) AS record_count
 FROM basic GROUP BY ALL"""
 
-SELECT_DATE_RANGE = _with(_PARSED) + f"""
+SELECT_DATE_RANGE = _with(_PARSED_AS_STORED) + f"""
 SELECT {_QUOTE_COLS} FROM parsed WHERE date BETWEEN DATE '2024-03-01' AND DATE '2024-05-29'"""
 
 NORMALIZE_DATES = _with(_PARSED) + """
@@ -483,10 +486,10 @@ ranked AS (
                             ORDER BY clean_price > med * 10, quote_id) AS rn
   FROM valid
 )
-SELECT {_QUOTE_COLS.replace("price,", "CASE WHEN isnan(price) THEN NULL ELSE price END AS price,", 1)}, early AS reason
+SELECT {_QUOTE_COLS}, early AS reason
 FROM tagged WHERE early IS NOT NULL
 UNION ALL
-SELECT {_QUOTE_COLS.replace("price,", "CASE WHEN isnan(price) THEN NULL ELSE price END AS price,", 1)},
+SELECT {_QUOTE_COLS},
        CASE WHEN spike THEN 'spike' ELSE 'duplicate' END
 FROM ranked WHERE spike OR rn > 1"""
 

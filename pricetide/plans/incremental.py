@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_quote_day
 from pricetide.operators import cleaning, summaries
-from pricetide.plans.layers import layer_path, read_layer, read_summary
+from pricetide.plans.layers import layer_path, read_layer, read_summary, stored_days
 from pricetide.schemas import SKU_DAILY
-from pricetide.sinks.files import write_daily_partitions
+from pricetide.sinks.files import clear_days, write_daily_partitions
 
 
 def write_summaries(sku: DataFrame, cat: DataFrame, ovr: DataFrame, root: str) -> None:
@@ -77,5 +77,9 @@ def merge_late_quotes(
     write_daily_partitions(merged_days, staging, fmt="parquet")
     staged = read_layer(spark, scratch, "sku_daily_merge", SKU_DAILY, "parquet")
     write_daily_partitions(staged, layer_path(root, "sku_daily"), fmt="parquet")
+    days = {row[0] for row in affected_days.collect()}
+    emptied = days & stored_days(spark, root, "sku_daily", SKU_DAILY, "parquet")
+    emptied -= stored_days(spark, scratch, "sku_daily_merge", SKU_DAILY, "parquet")
+    clear_days(spark, layer_path(root, "sku_daily"), emptied, SKU_DAILY, fmt="parquet")
     return read_summary(spark, root, "sku_daily")
 

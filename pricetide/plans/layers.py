@@ -79,6 +79,12 @@ def read_layer(
         return empty.withColumn("dt", F.lit(None).cast("date")) if keep_dt else empty
 
 
+def stored_days(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str) -> set:
+    """The quote days that a stored layer holds; as many as its calendar has."""
+    days = read_layer(spark, root, name, schema, fmt, keep_dt=True).select("dt").distinct()
+    return {row.dt for row in days.where("dt is not null").collect()}
+
+
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:
     """The stored raw layer with its quote day (``dt``), null for unparsable text."""
     full = T.StructType(list(schemas.PRICE_QUOTES.fields) + [T.StructField("dt", T.DateType())])

@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from pricetide.functions.dates import parse_quote_day
 from pricetide.operators import cleaning, indices, reports, summaries
 from pricetide.plans.layers import (
+    CLEAN_SCHEMA,
+    SUMMARY_SCHEMAS,
     layer_path,
     nan_safe,
     read_clean_layer,
     read_summary,
+    stored_days,
 )
+from pricetide.schemas import PRICE_QUOTES
 from pricetide.sinks.files import (
+    clear_days,
     write_daily_partitions,
     write_json_array,
     write_json_records,
@@ -88,6 +93,10 @@ def write_layers(
     parsed = raw.withColumn("_day", parse_quote_day("date"))
     if selected is not None:
         parsed = parsed.filter(selected)
+    layers = {"raw": (PRICE_QUOTES, "csv"), "clean": (CLEAN_SCHEMA, "csv")} | {
+        name: (schema, "parquet") for name, schema in SUMMARY_SCHEMAS.items()
+    }
+    _clear_emptied_days(spark, parsed, root, selected, layers)
     obs = {name: Observation(name) for name in ("raw", "clean", "sku_daily", "category_daily", "overall_daily")}
 
     clean = cleaning.clean_quotes(parsed.drop("_day"))
@@ -122,6 +131,29 @@ def write_layers(
     return counts
 
 
+def _clear_emptied_days(
+    spark: SparkSession, parsed: DataFrame, root: str, selected: Column | None, layers: dict
+) -> None:
+    """Clear the selected days that are stored but that the new input leaves empty.
+
+    A day has clean quotes exactly when a quote passes the rules on single quotes: prices at the
+    median or below are no spikes, and one quote of each listing stays.
+    """
+    stored = {name: stored_days(spark, root, name, *how) for name, how in layers.items()}
+    every = sorted(set().union(*stored.values()))
+    if not every:
+        return
+    if selected is not None:
+        every = spark.createDataFrame([(day,) for day in every], "_day date").where(selected)
+        every = [row[0] for row in every.collect()]
+    arriving = {row[0] for row in parsed.select("_day").distinct().collect()}
+    valid = cleaning.valid_quotes(parsed.drop("_day")).select("date").distinct()
+    usable = {row[0] for row in valid.collect()}
+    for name, (schema, fmt) in layers.items():
+        gone = (stored[name] & set(every)) - (arriving if name == "raw" else usable)
+        clear_days(spark, layer_path(root, name), gone, schema, fmt=fmt)
+
+
 def publish_indices(
     spark: SparkSession, root: str, base_date: str | dt.date, *, movers: int = 50
 ) -> DataFrame:

@@ -64,6 +64,19 @@ def read_daily_partitions(
     return reader.format(fmt).load(path)
 
 
+def clear_days(spark: SparkSession, path: str, days, schema: T.StructType, *, fmt: str = "csv") -> None:
+    """Replace the stored days ``days`` with nothing.
+
+    Dynamic partition overwrite leaves a day alone when no new row falls on it, so days that became
+    empty are overwritten here, one partition each.
+    """
+    for day in sorted(days):
+        empty = spark.createDataFrame([], schema).coalesce(1)
+        empty.write.mode("overwrite").options(**(CSV_OPTIONS if fmt == "csv" else {})).format(fmt).save(
+            f"{path}/dt={day}"
+        )
+
+
 def write_summary_csv(df: DataFrame, path: str) -> None:
     """Export a summary as one headered CSV output (a folder of part files)."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
