@@ -76,8 +76,8 @@ def segment_balls(max_bits: int, segments: int) -> list[tuple[int, list[int]]]:
     return balls
 
 
-def lookups(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """``(fp, segment, value, home)``: where each fingerprint is filed and where it looks.
+def lookups(prints: DataFrame, balls: list[tuple[int, list[int]]], around: bool = True) -> DataFrame:
+    """``(fp, segment, value, home)``: where each fingerprint is filed and, if ``around``, looks.
 
     Of two values that a flip leads to from each other, only the smaller one looks.
     """
@@ -89,45 +89,44 @@ def lookups(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
     def entries(segment: int, mask: int, flips: list[int]) -> F.Column:
         value = F.col("fp").bitwiseAND(F.lit(mask))
         home = F.array(entry(segment, value, True))
-        if not flips:
+        if not (around and flips):
             return home
-        around = F.transform(F.array(*map(F.lit, flips)).cast("array<bigint>"), value.bitwiseXOR)
-        larger = F.filter(around, lambda other: other > value)
+        others = F.transform(F.array(*map(F.lit, flips)).cast("array<bigint>"), value.bitwiseXOR)
+        larger = F.filter(others, lambda other: other > value)
         return F.concat(home, F.transform(larger, lambda other: entry(segment, other, False)))
 
-    balls = enumerate(segment_balls(max_bits, segments))
-    found = [entries(segment, mask, flips) for segment, (mask, flips) in balls]
+    found = [entries(segment, mask, flips) for segment, (mask, flips) in enumerate(balls)]
     return prints.select("fp", F.inline(F.concat(*found)))
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2) -> DataFrame:
     """``(fp, component)`` for distinct fingerprints ``fp`` that have a partner.
 
-    Two fingerprints link when they differ in at most ``max_bits`` bits.
+    Two fingerprints link when they differ in at most ``max_bits`` bits. Fewer, wider segments
+    cost more lookups each, but rarely bring together fingerprints that share a value by chance.
 
     A large group of near copies has many fingerprints under one value. They are first compared
-    with one of them only, the hub; that joins nearly all of the group. Then only fingerprints of
-    another component than the hub's are compared with the rest, so no link between components is
-    missed and the pairs within a component are never listed.
+    with one of those filed there, the hub; that joins nearly all of the group. Then only
+    fingerprints of another component than the hub's are compared with the rest, so no link
+    between components is missed and the pairs within a component are never listed.
     """
     place = ["segment", "value"]
-    entries = lookups(prints, max_bits, segments)
+    balls = segment_balls(max_bits, segments)
     hubs = (
-        entries.groupBy(place)
-        .agg(
-            F.min(F.when(F.col("home"), F.struct(F.xxhash64("fp").alias("o"), "fp"))).alias("hub"),
-            F.count("*").alias("entries"),
-        )
-        .where("hub is not null and entries > 1")
+        lookups(prints, balls, around=False)
+        .groupBy(place)
+        .agg(F.min(F.struct(F.xxhash64("fp").alias("o"), "fp")).alias("hub"))
         .select(*place, F.col("hub.fp").alias("hub"))
     )
-    shared = entries.join(hubs, place).checkpoint()
+    # One hub a place: the many lookups stream past it and need no sorting.
+    looked_up = lookups(prints, balls).join(hubs.hint("shuffle_hash"), place)
+    shared = looked_up.where("fp != hub").checkpoint()
 
     def near(a: str, b: str) -> F.Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
     links = shared.where(near("fp", "hub")).select(F.col("fp").alias("a"), F.col("hub").alias("b"))
-    links = links.where("a != b").distinct().checkpoint()
+    links = links.distinct().checkpoint()
     joined = connected_components(links)
     of = joined.select(F.col("node").alias("fp"), "component")
     of_hub = joined.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
