@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_quote_day
-from pricetide.operators.skew import HOT, SPLIT, join_group_stats
 from pricetide.schemas import CLEAN_QUOTE_COLUMNS, LISTING_KEYS
 
 SPIKE_FACTOR = 10.0
@@ -68,46 +67,41 @@ def valid_quotes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_group_median(
-    valid: DataFrame,
-    keys: Sequence[str],
-    *,
-    hot_group_rows: int | None = None,
-    random_spread: bool = False,
-) -> DataFrame:
-    """Attach ``_median`` (exact, interpolated) of each group's prices.
+def group_statistics(rows: DataFrame, keys: Sequence[str], **statistics: F.Column) -> DataFrame:
+    """One row per group of ``keys`` with the given aggregates, ready to join back onto rows.
 
-    ``median`` is an aggregate whose buffer holds one count per distinct
-    price, combined map-side, so a hot SKU-day costs its number of distinct
-    prices, not its number of quotes. Rows get their group's median through
-    :func:`join_group_stats`, which splits hot groups by shop listing.
+    Grouping by a struct of the keys makes that join shuffle both sides itself. Only then can
+    adaptive execution split the partitions of groups with very many rows over several tasks.
     """
-    keys = list(keys)
-    stats = valid.groupBy(*keys).agg(
-        F.median("price").alias("_median"), F.count(F.lit(1)).alias("_rows")
-    )
-    options = {} if hot_group_rows is None else {"min_hot_rows": hot_group_rows, "rows_per_split": max(1, hot_group_rows // 4)}
-    spread = None if random_spread else [c for c in LISTING_KEYS if c not in keys]
-    return join_group_stats(valid, stats, keys, "_rows", spread, **options).drop("_rows")
+    grouped = rows.groupBy(F.struct(*keys).alias("_group"))
+    aggregates = [column.alias(name) for name, column in statistics.items()]
+    return grouped.agg(*aggregates).select("_group.*", *statistics)
+
+
+def _with_group_median(rows: DataFrame, valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach ``_median``, the exact, interpolated median price of each group's ``valid`` rows.
+
+    The aggregate holds one count per distinct price and is combined before the shuffle, so a
+    SKU-day costs its number of distinct prices, not its number of quotes.
+    """
+    medians = group_statistics(valid, keys, _median=F.median("price"))
+    return rows.join(medians, list(keys), "left")
+
+
+def _kept_by_spike_rule(valid: DataFrame, keys: Sequence[str], factor: float) -> DataFrame:
+    joined = _with_group_median(valid, valid, keys)
+    return joined.filter(F.col("price") <= F.col("_median") * factor).select(*CLEAN_QUOTE_COLUMNS)
 
 
 def drop_price_spikes(
-    raw: DataFrame,
-    *,
-    keys: Sequence[str] = DAILY_SPIKE_KEYS,
-    factor: float = SPIKE_FACTOR,
-    hot_group_rows: int | None = None,
+    raw: DataFrame, *, keys: Sequence[str] = DAILY_SPIKE_KEYS, factor: float = SPIKE_FACTOR
 ) -> DataFrame:
     """Rules 1-5: keep rows priced at most ``factor`` × their group median.
 
     ``keys`` is the SKU-day by default; ``POOLED_SPIKE_KEYS`` pools each SKU
     over all days. Exactly ``factor`` × is kept; copies count in the median.
     """
-    joined = _with_group_median(
-        valid_quotes(raw), keys, hot_group_rows=hot_group_rows, random_spread=True
-    )
-    kept = joined.filter(F.col("price") <= F.col("_median") * factor)
-    return kept.select(*CLEAN_QUOTE_COLUMNS)
+    return _kept_by_spike_rule(valid_quotes(raw), keys, factor)
 
 
 def dedupe_quotes(df: DataFrame) -> DataFrame:
@@ -115,10 +109,13 @@ def dedupe_quotes(df: DataFrame) -> DataFrame:
 
     Rows whose date text does not parse are dropped; nulls in the listing
     key match each other. Identical re-delivered copies collapse to one row.
+
+    Listings are compared as one struct, so they are shuffled anew rather than left where a join
+    on the SKU-day put them, and each task passes on only one row per listing.
     """
     if dict(df.dtypes)["date"] == "string":
         df = with_quote_day(df)
-    w = Window.partitionBy(*LISTING_KEYS).orderBy("quote_id")
+    w = Window.partitionBy(F.struct(*LISTING_KEYS)).orderBy("quote_id")
     return (
         df.withColumn("_rank", F.row_number().over(w))
         .filter(F.col("_rank") == 1)
@@ -126,73 +123,22 @@ def dedupe_quotes(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_quotes(
-    raw: DataFrame,
-    *,
-    factor: float = SPIKE_FACTOR,
-    hot_group_rows: int | None = None,
-) -> DataFrame:
+def clean_quotes(raw: DataFrame, *, factor: float = SPIKE_FACTOR) -> DataFrame:
     """The clean quote layer: rules 1-6 in order; ``date`` becomes a date."""
-    valid = valid_quotes(raw)
-    joined = _with_group_median(
-        valid, DAILY_SPIKE_KEYS, hot_group_rows=hot_group_rows, random_spread=True
-    )
-    kept = joined.filter(F.col("price") <= F.col("_median") * factor)
-    # Ordinary SKU-days are deduplicated on the join's own partitioning.
-    w = Window.partitionBy("date", "sku_id", SPLIT, "platform", "shop_id").orderBy("quote_id")
-    ordinary = kept.filter(~F.col(HOT)).withColumn("_rank", F.row_number().over(w))
-    # Hot SKU-days were salted at random, so one listing (even a pile of
-    # identical copies) can sit in several splits: they are deduplicated by
-    # listing, and Spark's partial group limit keeps one row per listing in
-    # each task before the shuffle.
-    w_hot = Window.partitionBy(*LISTING_KEYS).orderBy("quote_id")
-    hot = kept.filter(F.col(HOT)).withColumn("_rank", F.row_number().over(w_hot))
-    return (
-        ordinary.filter(F.col("_rank") == 1)
-        .select(*CLEAN_QUOTE_COLUMNS)
-        .unionByName(hot.filter(F.col("_rank") == 1).select(*CLEAN_QUOTE_COLUMNS))
-    )
+    return dedupe_quotes(_kept_by_spike_rule(valid_quotes(raw), DAILY_SPIKE_KEYS, factor))
 
 
-# Largest number of duplicate copies emitted by one task from one stored row.
+# Largest number of identical copies that one task writes from one counted row.
 COPY_CHUNK = 100_000
 
 
-def _hot_duplicates(survivors: DataFrame) -> DataFrame:
-    """Duplicates among the surviving rows of hot SKU-days, found by aggregation.
-
-    The kept quote of a listing is its smallest ``quote_id`` (a partial
-    ``min``), identical copies are counted by grouping on every column (a pile
-    of copies collapses map-side), and the copies to reject are re-emitted in
-    chunks of at most ``COPY_CHUNK`` rows spread over tasks.
-    """
-    kept = survivors.groupBy(*LISTING_KEYS).agg(F.min("quote_id").alias("quote_id"))
-    kept = kept.select("quote_id", F.lit(1).alias("_kept"))
-    copies = survivors.groupBy(*CLEAN_QUOTE_COLUMNS, "_text").agg(F.count(F.lit(1)).alias("_n"))
-    dups = (
-        copies.join(kept, "quote_id", "left")
-        .withColumn("_dups", F.col("_n") - F.coalesce(F.col("_kept"), F.lit(0)))
-        .filter(F.col("_dups") > 0)
-    )
-    chunks = dups.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_dups") - 1) / COPY_CHUNK).cast("long")))
-    ).repartition("quote_id", "_chunk")
-    size = F.least(F.lit(COPY_CHUNK), F.col("_dups") - F.col("_chunk") * COPY_CHUNK).cast("int")
-    return chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
-
-
-def quarantine_rejected_quotes(
-    raw: DataFrame,
-    *,
-    factor: float = SPIKE_FACTOR,
-    hot_group_rows: int | None = None,
-) -> DataFrame:
+def quarantine_rejected_quotes(raw: DataFrame, *, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Every raw row the cleaning drops, as stored, with the first rule it failed.
 
-    Kept rows plus quarantined rows equal the raw rows; of two identical
-    copies one is kept and the other is a duplicate. Ordinary SKU-days rank
-    their listings with a window on the join's partitioning; hot SKU-days,
-    which may hold a very large pile of copies, use :func:`_hot_duplicates`.
+    Kept rows plus quarantined rows equal the raw rows; of identical copies
+    one is kept and the others are duplicates. Copies travel as one counted
+    row, so a pile of them costs no more than a single quote until it is
+    written out again, in chunks that are spread over tasks.
     """
     day = parse_quote_day("date")
     early_reason = (
@@ -201,35 +147,24 @@ def quarantine_rejected_quotes(
         .when(~sales_ok(), F.lit("sales"))
         .when(~name_ok(), F.lit("name"))
     )
-    tagged = raw.withColumn("_reason", early_reason)
-    early = tagged.filter(F.col("_reason").isNotNull())
-    valid = (
-        tagged.filter(F.col("_reason").isNull())
-        .drop("_reason")
-        .withColumn("_text", F.col("date"))
-        .withColumn("date", day)
+    dated = raw.withColumns({"_reason": early_reason, "_text": F.col("date"), "date": day})
+    judged = _with_group_median(dated, valid_quotes(raw), DAILY_SPIKE_KEYS).withColumn(
+        "_reason",
+        F.coalesce("_reason", F.when(F.col("price") > F.col("_median") * factor, F.lit("spike"))),
     )
-    joined = _with_group_median(
-        valid, DAILY_SPIKE_KEYS, hot_group_rows=hot_group_rows, random_spread=True
-    ).withColumn("_spike", ~(F.col("price") <= F.col("_median") * factor))
-    spikes = joined.filter(F.col("_spike")).withColumn("_reason", F.lit("spike"))
-    survivors = joined.filter(~F.col("_spike"))
-    w = Window.partitionBy("date", "sku_id", SPLIT, "platform", "shop_id").orderBy("quote_id")
-    ordinary = (
-        survivors.filter(~F.col(HOT))
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") > 1)
-        .withColumn("_reason", F.lit("duplicate"))
+    copies = judged.groupBy(*CLEAN_QUOTE_COLUMNS, "_text", "_reason").agg(F.count("*").alias("_n"))
+    listing = Window.partitionBy(F.struct(*LISTING_KEYS, "_reason")).orderBy("quote_id")
+    is_kept = F.col("_reason").isNull() & (F.row_number().over(listing) == 1)
+    rejected = copies.withColumn("_n", F.col("_n") - is_kept.cast("long")).filter("_n > 0")
+    chunks = rejected.withColumn(
+        "_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPY_CHUNK).cast("long")))
+    ).repartition("quote_id", "_from")
+    size = F.least(F.lit(COPY_CHUNK), F.col("_n") - F.col("_from")).cast("int")
+    return (
+        chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
+        .withColumns({"date": F.col("_text"), "reason": F.coalesce("_reason", F.lit("duplicate"))})
+        .select(*CLEAN_QUOTE_COLUMNS, "reason")
     )
-    hot = _hot_duplicates(survivors.filter(F.col(HOT))).withColumn("_reason", F.lit("duplicate"))
-    cols = CLEAN_QUOTE_COLUMNS + ["_reason"]
-    late = [
-        part.withColumn("date", F.col("_text")).select(*cols) for part in (spikes, ordinary, hot)
-    ]
-    out = early.select(*cols)
-    for part in late:
-        out = out.unionByName(part)
-    return out.withColumnRenamed("_reason", "reason")
 
 
 def select_date_range(

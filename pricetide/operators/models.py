@@ -12,9 +12,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.dates import is_promo_day, is_weekend
-from pricetide.operators.cleaning import valid_quotes
-from pricetide.operators.skew import SPLIT, join_group_stats
+from pricetide.functions.dates import is_promo_day, is_weekend, parse_quote_day
+from pricetide.operators.cleaning import group_statistics, price_ok, valid_quotes
 
 MIN_FIT_ROWS = 3
 
@@ -148,55 +147,46 @@ MIN_HABIT_QUOTES = 3
 
 
 def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Robust price-anomaly score of every quote that passes cleaning rules 1-4.
+    """Robust price-anomaly score of every raw quote.
 
     Two reference prices on the log scale: the SKU-day median (today's market
     for the SKU) and the shop's own median for the SKU over all days (its
     habit, once the shop has ``MIN_HABIT_QUOTES`` quotes of it). A quote is
     unusual only when it departs from both, so the score is the smaller
-    absolute log deviation, in units of the SKU's typical within-day spread
-    across shops (1.4826 × the median absolute deviation from the SKU-day
-    median, at least ``MIN_SPREAD`` and at most ``ln(10) / threshold``, so a
-    quote ten times today's market is always flagged). Unlike the fixed
+    absolute log deviation, in units of the SKU's typical spread across shops
+    (1.4826 × the median absolute deviation of the shops' prices from the
+    SKU-day median, at least ``MIN_SPREAD`` and at most ``ln(10) / threshold``,
+    so a quote ten times today's market is always flagged). Unlike the fixed
     ten-times rule, a shop that always prices high or a market-wide promotion
     does not score, while a quote far from both does.
 
-    Medians and spreads come from quantile sketches, and statistics are joined
-    back with hot groups split at random, so no group (not even a pile of
-    identical copies) is gathered in one task.
+    References come from quotes that pass cleaning rules 1-4. A quote without
+    a positive price, a valid day or a SKU-day reference has a null score and
+    is no anomaly. Medians and spreads come from quantile sketches.
     """
-    valid = valid_quotes(raw).withColumn("_lp", F.ln("price"))
-    # Anything ten times today's market always scores above the threshold.
-    max_scale = F.lit(math.log(10.0) / threshold)
 
     def med(c):
         return F.percentile_approx(c, 0.5, SCORE_ACCURACY)
 
-    day_stats = valid.groupBy("date", "sku_id").agg(
-        med("_lp").alias("_day_med"), F.count(F.lit(1)).alias("_rows")
-    )
-    shop_stats = (
-        valid.groupBy("sku_id", "platform", "shop_id")
-        .agg(med("_lp").alias("_shop_med"), F.count(F.lit(1)).alias("_shop_rows"))
-        .withColumn("_shop_med", F.when(F.col("_shop_rows") >= MIN_HABIT_QUOTES, F.col("_shop_med")))
-        .drop("_shop_rows")
-    )
-    with_day = join_group_stats(valid, day_stats, ["date", "sku_id"], "_rows", None)
-    dev_day = F.abs(F.col("_lp") - F.col("_day_med"))
-    # Spread per SKU: a sketch per (SKU, split), then the median of the splits,
-    # joined back per split so a hot SKU stays spread over its tasks.
-    parts = with_day.groupBy("sku_id", SPLIT).agg(
-        F.percentile_approx(dev_day, 0.5, SCORE_ACCURACY).alias("_mad_part")
+    valid = valid_quotes(raw).withColumn("_lp", F.ln("price"))
+    market = ["date", "sku_id"]
+    habit = ["sku_id", "platform", "shop_id"]
+    day_medians = group_statistics(valid, market, _day_med=med("_lp"))
+    spread = group_statistics(
+        valid.join(day_medians, market), ["sku_id"], _mad=med(F.abs(F.col("_lp") - F.col("_day_med")))
     )
-    mad = parts.groupBy("sku_id").agg(F.percentile_approx("_mad_part", 0.5, SCORE_ACCURACY).alias("_mad"))
-    mad = parts.select("sku_id", SPLIT).join(mad, "sku_id")
-    scored = (
-        with_day.join(mad, ["sku_id", SPLIT], "left")
-        .join(shop_stats, ["sku_id", "platform", "shop_id"], "left")
-        .withColumn("_scale", F.least(F.greatest(F.col("_mad") * 1.4826, F.lit(MIN_SPREAD)), max_scale))
+    # One row per SKU-day, so the join on the SKU alone meets at most a calendar of rows per SKU.
+    days = day_medians.join(spread, "sku_id")
+    shops = group_statistics(
+        valid, habit, _shop_med=F.when(F.count("*") >= MIN_HABIT_QUOTES, med("_lp"))
     )
-    dev_shop = F.abs(F.col("_lp") - F.col("_shop_med"))
-    score = F.least(dev_day, dev_shop) / F.col("_scale")
+    priced = raw.withColumns({"date": parse_quote_day("date"), "_lp": F.when(price_ok(), F.ln("price"))})
+    scored = priced.join(days, market, "left").join(shops, habit, "left")
+    # Anything ten times today's market always scores above the threshold.
+    most = F.lit(math.log(10.0) / threshold)
+    scale = F.least(F.greatest(F.col("_mad") * 1.4826, F.lit(MIN_SPREAD)), most)
+    dev_day, dev_shop = (F.abs(F.col("_lp") - F.col(c)) for c in ("_day_med", "_shop_med"))
+    score = F.when(dev_day.isNotNull(), F.least(dev_day, dev_shop) / scale)
     return scored.select(
         "quote_id",
         "date",
@@ -207,5 +197,5 @@ def quote_anomaly_scores(raw: DataFrame, threshold: float = ANOMALY_THRESHOLD) -
         F.exp("_day_med").alias("day_median"),
         F.exp("_shop_med").alias("shop_median"),
         score.alias("score"),
-        (score > threshold).alias("is_anomaly"),
+        F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
     )

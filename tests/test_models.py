@@ -61,7 +61,9 @@ def test_anomaly_scores_flag_planted_spikes(spark, sf001):
     raw = read_price_quotes(spark, sf001)
     scores = models.quote_anomaly_scores(raw)
     valid = cleaning.valid_quotes(raw)
-    assert scores.count() == valid.count()
+    assert scores.count() == raw.count()
+    assert scores.filter("score is not null").count() >= valid.count()
+    assert scores.filter("score is not null and not price > 0").count() == 0
     spikes = valid.join(
         cleaning.quarantine_rejected_quotes(raw).filter("reason = 'spike'").select("quote_id"),
         "quote_id",

@@ -185,16 +185,28 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     assert base == again
 
 
-def test_hot_group_split_gives_the_same_clean_layer(spark, sf001):
-    from pricetide.sources import read_price_quotes
-
-    raw = read_price_quotes(spark, sf001)
-    plain = cleaning.clean_quotes(raw)
-    split = cleaning.clean_quotes(raw, hot_group_rows=50)
-    assert plain.count() == split.count()
-    assert plain.exceptAll(split).count() == 0
-    spikes = cleaning.quarantine_rejected_quotes(raw, hot_group_rows=50)
-    assert spikes.count() + split.count() == raw.count()
+def test_a_dominant_sku_day_is_spread_over_tasks(spark):
+    # Made-up quotes: nine in ten are of one SKU on one day.
+    size = 25_000
+    starts = quotes(spark, [{"quote_id": k * size} for k in range(8)]).repartition(8)
+    raw = starts.withColumn("quote_id", F.explode(F.sequence("quote_id", F.col("quote_id") + size - 1)))
+    number = F.col("quote_id").cast("string")
+    raw = raw.withColumns({"shop_id": number, "sku_id": F.when(F.col("quote_id") % 10 == 0, number).otherwise("hot")})
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        clean = cleaning.clean_quotes(raw)
+        assert len(clean.collect()) == 200_000
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert "skew=true" in plan
 
 
 def test_quarantine_and_clean_partition_the_raw_rows(spark, odd):
@@ -208,21 +220,17 @@ def test_quarantine_and_clean_partition_the_raw_rows(spark, odd):
     assert reasons <= set(cleaning.REJECT_REASONS)
 
 
-def test_pile_of_identical_copies_in_a_hot_group(spark):
+def test_pile_of_identical_copies(spark):
     # Made-up re-delivery: one quote repeated 300 times beside ordinary quotes.
     rows = [{"quote_id": 5, "price": 100.0, "shop_id": "dup"}] * 300
     rows += [{"quote_id": 10 + i, "price": 100.0 + i, "shop_id": f"s{i % 7}"} for i in range(40)]
     rows += [{"quote_id": 99, "price": 5000.0, "shop_id": "s1"}]
     raw = quotes(spark, rows)
-    plain = cleaning.clean_quotes(raw)
-    split = cleaning.clean_quotes(raw, hot_group_rows=20)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
-    assert plain.filter(F.col("shop_id") == "dup").count() == 1
-    spikes_plain = cleaning.drop_price_spikes(raw)
-    spikes_split = cleaning.drop_price_spikes(raw, hot_group_rows=20)
-    assert spikes_plain.count() == spikes_split.count() == 340
-    rejected = cleaning.quarantine_rejected_quotes(raw, hot_group_rows=20)
+    clean = cleaning.clean_quotes(raw)
+    assert clean.filter(F.col("shop_id") == "dup").count() == 1
+    assert cleaning.drop_price_spikes(raw).count() == 340
+    rejected = cleaning.quarantine_rejected_quotes(raw)
     # 299 extra copies of the pile, plus 40 ordinary quotes over 7 shop listings.
     assert rejected.filter(F.col("reason") == "duplicate").count() == 299 + (40 - 7)
     assert rejected.filter(F.col("reason") == "spike").count() == 1
-    assert rejected.count() + split.count() == raw.count()
+    assert rejected.count() + clean.count() == raw.count()
