@@ -119,7 +119,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int, segments: int = 2) -> Da
         .select(*place, F.col("hub.fp").alias("hub"))
     )
     # One hub a place: the many lookups stream past it and need no sorting.
-    looked_up = lookups(prints, balls).join(hubs.hint("shuffle_hash"), place)
+    # Each short row becomes hundreds of lookups, so the rows are first dealt to many tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    looked_up = lookups(prints.repartition(tasks, "fp"), balls).join(hubs.hint("shuffle_hash"), place)
     shared = looked_up.where("fp != hub").checkpoint()
 
     def near(a: str, b: str) -> F.Column:
