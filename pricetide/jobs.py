@@ -609,3 +609,27 @@ def sku_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
 def platform_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's mean price against the cross-platform mean per SKU-day."""
     return markets.platform_price_gap(_clean(spark, folder))
+
+
+def promo_discount_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion prices against each SKU's lowest price of the 30 days before."""
+    return markets.promo_discount_check(_clean(spark, folder))
+
+
+def sku_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean master record per SKU."""
+    return markets.sku_master(read_price_quotes(spark, folder))
+
+
+def category_index_rebased(
+    spark: SparkSession, folder: str, new_base: str = "2024-04-15"
+) -> DataFrame:
+    """Store the category index, then rebase it to a later date from what is stored."""
+    path = layer_path(storage.new_run_folder(spark, "category_index"), "category_index")
+    category_index(spark, folder).write.parquet(path)
+    return indices.rebase_category_index(spark.read.parquet(path), new_base)
+
+
+def basket_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leaf category's contribution to the daily change of the basket index."""
+    return basket.basket_contributions(_basket(spark, folder)["category"])

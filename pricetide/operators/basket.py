@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.numeric import r2
@@ -240,3 +240,45 @@ def category_ancestry(categories: DataFrame, *, max_depth: int | None = None) ->
         frontier = step
         found = found.unionByName(step)
     return found.withColumn("depth", F.col("depth").cast("int"))
+
+
+def basket_contributions(cat_index: DataFrame) -> DataFrame:
+    """What each leaf category adds to the change of the basket index since the day before.
+
+    A category contributes its share of the day's weight times its distance from the previous
+    day's basket index, less the same of the previous day, so that a day's contributions add up to
+    the change of the index. A category present on only one of the two days has share 0 on the other.
+    """
+    of_day = Window.partitionBy("date")
+    shares = (
+        cat_index.filter("cat_index is not null")
+        .withColumn("share", F.try_divide("cat_weight", F.sum("cat_weight").over(of_day)))
+        .filter("share is not null")
+    )
+    # One row per day: the series window runs in a single, small partition.
+    in_order = Window.orderBy("date")
+    days = (
+        shares.groupBy("date")
+        .agg(F.sum(F.col("share") * F.col("cat_index")).alias("_basket"))
+        .withColumns({"_next": F.lead("date").over(in_order), "_before": F.lag("_basket").over(in_order)})
+    )
+    now = shares.select("date", "category_id", "cat_index", "share")
+    before = shares.join(days.select("date", "_next"), "date").select(
+        F.col("_next").alias("date"),
+        "category_id",
+        F.col("cat_index").alias("prev_cat_index"),
+        F.col("share").alias("prev_share"),
+    )
+    both = now.join(before, ["date", "category_id"], "full").fillna(0.0, ["share", "prev_share"])
+    basket = F.col("_before")
+    gained = F.coalesce(F.col("share") * (F.col("cat_index") - basket), F.lit(0.0))
+    lost = F.coalesce(F.col("prev_share") * (F.col("prev_cat_index") - basket), F.lit(0.0))
+    return both.join(days.filter("_before is not null").select("date", "_before"), "date").select(
+        "date",
+        "category_id",
+        "cat_index",
+        "prev_cat_index",
+        "share",
+        "prev_share",
+        F.bround(gained - lost, 6).alias("contribution"),
+    )

@@ -223,3 +223,15 @@ def chained_overall_index(clean: DataFrame) -> DataFrame:
         lambda acc, x: acc * x,
     )
     return links.select("date", product.alias("index"), "link")
+
+
+def rebase_category_index(ci: DataFrame, new_base: str | dt.date) -> DataFrame:
+    """Category indices with 100 on ``new_base``, from the indices alone.
+
+    A category without a row on that day has a null index. Changes stay as they are, because
+    another base doesn't alter them.
+    """
+    on_base = F.when(F.col("date") == _day(new_base), F.col("index"))
+    based = ci.withColumn("base_index", F.max(on_base).over(Window.partitionBy("category")))
+    index = r2(F.try_divide("index", "base_index") * 100)
+    return based.select("date", "category", "base_index", index.alias("index"), "change_pct")
