@@ -193,15 +193,14 @@ def chained_overall_index(clean: DataFrame) -> DataFrame:
     sku_day = clean.groupBy("sku_id", "date").agg(
         exact_mean("price").alias("p"), F.sum("sales").alias("s")
     )
-    days = clean.select("date").distinct()
-    w_days = Window.orderBy("date")
-    day_pairs = days.withColumn("prev_date", F.lag("date").over(w_days))
-    prev = sku_day.select(
-        "sku_id", F.col("date").alias("prev_date"), F.col("p").alias("p_prev")
-    )
+    # Days are counted from the SKU summary, and each SKU's earlier price sits in its own series.
+    days = sku_day.select("date").distinct()
+    day_pairs = days.withColumn("prev_date", F.lag("date").over(Window.orderBy("date")))
+    series = Window.partitionBy("sku_id").orderBy("date")
     matched = (
-        sku_day.join(F.broadcast(day_pairs), "date")
-        .join(prev, ["sku_id", "prev_date"])
+        sku_day.withColumns({"p_prev": F.lag("p").over(series), "_seen": F.lag("date").over(series)})
+        .join(F.broadcast(day_pairs), "date")
+        .filter(F.col("_seen") == F.col("prev_date"))
         .groupBy("date")
         .agg(
             F.sum(F.col("s") * F.col("p") / F.col("p_prev")).alias("_num"),
