@@ -35,6 +35,7 @@ DAY_SIZED = {
     "overall_index_forecast", "overview", "category_overview", "top_sku_days",
     "category_ranking", "category_top_skus", "quote_totals", "sku_coverage", "audit_quotes",
     "basket_index_change", "quote_calendar", "category_price_elasticity",
+    "basket_contributions",
 }
 
 
