@@ -35,7 +35,7 @@ from pricetide.sources import (
     read_basket_products,
     read_price_quotes,
 )
-from pricetide.sources.tables import read_table
+from pricetide.sources.tables import read_table, table_path
 
 BASE_DATE = "2024-03-01"
 LAST_DATE = "2024-05-29"
@@ -336,9 +336,9 @@ KNOWN_PLATFORMS = ("星河商城", "橙子拼团", "青禾优选")
 
 def audit_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each raw-quote data rule, one row per rule."""
-    return quality.audit_quotes(
-        read_price_quotes(spark, folder), BASE_DATE, LAST_DATE, KNOWN_CATEGORIES, KNOWN_PLATFORMS
-    )
+    # Read with the file's own schema: a declared one would hide missing columns.
+    raw = spark.read.parquet(table_path(folder, "price_quotes"))
+    return quality.audit_quotes(raw, BASE_DATE, LAST_DATE, KNOWN_CATEGORIES, KNOWN_PLATFORMS)
 
 
 def sku_coverage(spark: SparkSession, folder: str) -> DataFrame:

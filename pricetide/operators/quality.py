@@ -54,8 +54,8 @@ def audit_quotes(
 ) -> DataFrame:
     """Violations of each data-format rule, one row per rule, in one scan.
 
-    Every row counts, copies included. ``price`` must already have NaN turned
-    into null (the readers do), so a missing price is null.
+    Every row counts, copies included. A column that ``raw`` lacks counts under
+    ``required_columns``, and its values as missing.
     """
     date_text = _col_or_null(raw, "date", "string")
     day = parse_quote_day(date_text)

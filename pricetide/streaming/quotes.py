@@ -9,28 +9,32 @@ the day is *closed*.
 
 State lives in tables under a shared run folder, not in executor memory:
 
-* On-time rows are staged per micro-batch and quote day. When days close,
-  the batch cleaning runs over all staged rows of those days (the median and
-  the first-quote choice cover every arrival batch), and the clean rows and
-  SKU-day summaries are written to their day partitions once; a commit table
-  records closed days. A re-run micro-batch overwrites its own staging and a
-  re-closed day overwrites its own partitions, so a restart neither loses nor
-  repeats rows.
-* The deduper keeps, per micro-batch, the earliest quote of each new shop
-  listing and consults earlier winners only for days that are still open.
+* On-time rows are staged by quote day and micro-batch. When a day closes, the
+  batch cleaning runs over all its staged rows (the median and the first-quote
+  choice cover every arrival batch) and replaces its day partition. A row
+  without ``collect_time`` is always on time; if its day has closed already,
+  that day is cleaned again.
+* The deduper keeps the first arrival of each shop listing and compares new
+  rows with what it has kept of the same quote days.
+* Each micro-batch stores a small snapshot of its progress and starts from the
+  one before, and it opens only the days it needs, so a stream doesn't slow
+  down with age. A replayed micro-batch replaces its own output.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pricetide import schemas
 from pricetide.functions.dates import parse_quote_day
-from pricetide.functions.numeric import nan_to_null
 from pricetide.operators import cleaning, quality, summaries
 from pricetide.plans.layers import read_clean_layer, read_summary
 from pricetide.sinks.files import write_daily_partitions
@@ -38,14 +42,15 @@ from pricetide.sinks.files import write_daily_partitions
 LATENESS_DAYS = 3
 
 
-def quote_stream(spark: SparkSession, folder: str, *, files_per_batch: int = 1) -> DataFrame:
-    """A stream of raw quote files (Parquet) in arrival order, NaN prices as null."""
-    stream = (
-        spark.readStream.schema(schemas.PRICE_QUOTES)
+def quote_stream(
+    spark: SparkSession, folder: str, *, files_per_batch: int = 1, schema: StructType = schemas.PRICE_QUOTES
+) -> DataFrame:
+    """A stream of raw quote files (Parquet) in arrival order."""
+    return (
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
-    return stream.withColumn("price", nan_to_null("price"))
 
 
 def lag_days() -> Column:
@@ -68,32 +73,30 @@ def _path(root: str, *parts: str) -> str:
     return posixpath.join(root, *parts)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.options(**options).parquet(path)
         df.schema
         return df
     except AnalysisException:
         return None
 
 
-class _Watermark:
-    """The latest collect day seen, kept as one small row per micro-batch."""
-
-    def __init__(self, root: str):
-        self.path = _path(root, "progress")
+def _write_days(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows below ``day=.../batch=...``; a replay replaces them."""
+    (
+        rows.withColumn("batch", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(path)
+    )
 
-    def record(self, batch: DataFrame, batch_id: int) -> None:
-        batch.agg(F.max("collect_time").alias("max_collect_time")).write.mode(
-            "overwrite"
-        ).parquet(_path(self.path, f"batch={batch_id}"))
 
-    def day(self, spark: SparkSession):
-        progress = _read_or_none(spark, self.path)
-        if progress is None:
-            return None
-        row = progress.agg(F.to_date(F.max("max_collect_time")).alias("d")).first()
-        return row.d if row else None
+def _read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame | None:
+    """The stored rows of some quote days; the folders of other days aren't even listed."""
+    names = ",".join(str(day) for day in days)
+    return _read_or_none(spark, f"{path}/day={{{names}}}", basePath=path)
 
 
 class DayClosingCleaner:
@@ -102,62 +105,57 @@ class DayClosingCleaner:
     def __init__(self, root: str, lateness_days: int = LATENESS_DAYS):
         self.root = root
         self.lateness_days = lateness_days
-        self.watermark = _Watermark(root)
         self.staging = _path(root, "staging")
-        self.staged_days = _path(root, "staged_days")
-        self.commits = _path(root, "closed_days")
+        self.progress = _path(root, "progress")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = batch.withColumn("day", parse_quote_day("date")).filter(
-            F.col("day").isNotNull() & on_time(self.lateness_days)
-        )
-        staged.write.mode("overwrite").partitionBy("day").parquet(
-            _path(self.staging, f"batch={batch_id}")
-        )
-        # A small log of the days each batch staged, so finding open days
-        # never scans the staged rows themselves.
-        staged.select("day").distinct().write.mode("overwrite").parquet(
-            _path(self.staged_days, f"batch={batch_id}")
-        )
-        self.watermark.record(batch, batch_id)
-        self.close_days(spark)
-
-    def open_days(self, spark: SparkSession) -> list:
-        staged = _read_or_none(spark, self.staged_days)
-        if staged is None:
-            return []
-        days = staged.select("day").distinct()
-        closed = _read_or_none(spark, self.commits)
-        if closed is not None:
-            days = days.join(closed, "day", "left_anti")
-        return sorted(r.day for r in days.collect())
-
-    def close_days(self, spark: SparkSession, *, final: bool = False) -> list:
-        """Clean and summarise every closable day once; ``final`` closes all open days."""
-        import datetime as dt
-
-        wm = self.watermark.day(spark)
-        todo = [
-            d
-            for d in self.open_days(spark)
-            if final or (wm is not None and d + dt.timedelta(days=self.lateness_days) <= wm)
-        ]
-        if not todo:
-            return []
-        rows = (
-            spark.read.parquet(self.staging)
-            .filter(F.col("day").isin([F.lit(d) for d in todo]))
-            .drop("day", "batch")
-        )
-        clean = cleaning.clean_quotes(rows)
-        write_daily_partitions(clean, _path(self.root, "clean"))
-        stored = read_clean_layer(spark, self.root, keep_dt=True).filter(
-            F.col("dt").isin([F.lit(d) for d in todo])
-        ).drop("dt")
-        write_daily_partitions(summaries.sku_daily(stored), _path(self.root, "sku_daily"), fmt="parquet")
-        spark.createDataFrame([(d,) for d in todo], "day date").write.mode("append").parquet(self.commits)
-        return todo
+        rows = batch.withColumn("day", parse_quote_day("date"))
+        staged = rows.filter(F.col("day").isNotNull() & on_time(self.lateness_days))
+        _write_days(staged, self.staging, batch_id)
+        seen = rows.agg(
+            F.to_date(F.max("collect_time")).alias("latest"),
+            F.collect_set(F.when(on_time(self.lateness_days), F.col("day"))).alias("days"),
+        ).first()
+        latest, waiting = self._load(spark, batch_id - 1)
+        latest = max((day for day in (latest, seen.latest) if day), default=None)
+        waiting |= set(seen.days)
+        past = {
+            day
+            for day in waiting
+            if latest and day + dt.timedelta(days=self.lateness_days) <= latest
+        }
+        self._clean(spark, past)
+        self._store(spark, batch_id, latest, waiting - past)
+
+    def _load(self, spark: SparkSession, batch_id: int) -> tuple[dt.date | None, set[dt.date]]:
+        """The latest collection day after a micro-batch, and the days waiting to be cleaned."""
+        stored = _read_or_none(spark, f"{self.progress}/batch={batch_id}")
+        row = stored.first() if stored is not None else None
+        return (row.latest, set(row.waiting)) if row else (None, set())
+
+    def _store(self, spark: SparkSession, batch_id: int, latest, waiting: set[dt.date]) -> None:
+        row = spark.createDataFrame([(latest, sorted(waiting))], "latest date, waiting array<date>")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.progress}/batch={batch_id}")
+
+    def close_days(self, spark: SparkSession) -> None:
+        """Clean the days that are still open, once the stream has ended."""
+        stored = _read_or_none(spark, self.progress)
+        if stored is not None:
+            last = stored.agg(F.max("batch")).first()[0]
+            latest, waiting = self._load(spark, last)
+            self._clean(spark, waiting)
+            self._store(spark, last, latest, set())
+
+    def _clean(self, spark: SparkSession, days: set[dt.date]) -> None:
+        """Clean and summarise all staged rows of some days, replacing what is stored of them."""
+        if not days:
+            return
+        rows = _read_days(spark, self.staging, days).drop("day", "batch")
+        write_daily_partitions(cleaning.clean_quotes(rows), _path(self.root, "clean"))
+        stored = read_clean_layer(spark, self.root, keep_dt=True).filter(F.col("dt").isin(days))
+        summary = summaries.sku_daily(stored.drop("dt"))
+        write_daily_partitions(summary, _path(self.root, "sku_daily"), fmt="parquet")
 
 
 def start_clean_stream(
@@ -188,29 +186,17 @@ class ListingDeduper:
     def __init__(self, root: str, lateness_days: int = LATENESS_DAYS):
         self.out = _path(root, "deduped")
         self.lateness_days = lateness_days
-        self.watermark = _Watermark(root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        from pyspark.sql import Window
-
-        rows = batch.withColumn("day", parse_quote_day("date")).filter(
-            F.col("day").isNotNull() & on_time(self.lateness_days)
-        )
-        w = Window.partitionBy("day", "sku_id", "platform", "shop_id").orderBy("quote_id")
-        winners = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-        wm = self.watermark.day(spark)
-        earlier = _read_or_none(spark, self.out)
+        on_time_rows = batch.filter(on_time(self.lateness_days))
+        first = cleaning.dedupe_quotes(on_time_rows).withColumnRenamed("date", "day")
+        days = [row.day for row in first.select("day").distinct().collect()]
+        earlier = _read_days(batch.sparkSession, self.out, days) if days else None
         if earlier is not None:
-            earlier = earlier.filter(F.col("batch") != batch_id)
-            if wm is not None:
-                # Listings of closed days can no longer receive on-time rows.
-                earlier = earlier.filter(F.date_add("day", self.lateness_days) > F.lit(wm))
-            seen = earlier.select("day", "sku_id", "platform", "shop_id").alias("s")
-            cond = [F.col(f"w.{k}").eqNullSafe(F.col(f"s.{k}")) for k in ("day", "sku_id", "platform", "shop_id")]
-            winners = winners.alias("w").join(seen, cond, "left_anti")
-        winners.write.mode("overwrite").partitionBy("day").parquet(_path(self.out, f"batch={batch_id}"))
-        self.watermark.record(batch, batch_id)
+            listing = F.struct("day", "sku_id", "platform", "shop_id")
+            kept = earlier.filter(F.col("batch") < batch_id).select(listing.alias("kept"))
+            first = first.join(kept, listing == F.col("kept"), "left_anti")
+        _write_days(first, self.out, batch_id)
 
 
 def start_dedupe_stream(
@@ -241,51 +227,22 @@ def start_audit_stream(
 ) -> StreamingQuery:
     """Running violation counts per rule, updated after every micro-batch.
 
-    Each micro-batch counts its own violations with an ordinary aggregate and
-    stores them as eleven delta rows under its batch id (overwritten if the
-    batch is replayed); the published table, rewritten after every batch, is
-    the sum of all deltas, rules without violations included. The running
-    state is therefore eleven rows per batch, not a keyed state store.
+    Each micro-batch adds its own counts to the totals after the one before and stores them under
+    its own number, so a replay counts nothing twice. The published table is the latest totals.
     """
-    day = parse_quote_day("date")
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    checks = {
-        "date_format": day.isNull(),
-        "date_range": day.isNotNull() & ((day < s) | (day > e)),
-        "price_missing": F.col("price").isNull(),
-        "price_not_positive": F.col("price") <= 0,
-        "sales_missing": F.col("sales").isNull(),
-        "sales_negative": F.col("sales") < 0,
-        "name_empty": F.col("product_name").isNull() | (F.col("product_name") == ""),
-        "null_keys": F.col("date").isNull() | F.col("sku_id").isNull() | F.col("platform").isNull(),
-        "unknown_category": F.col("category_l1").isNotNull() & ~F.col("category_l1").isin(*known_categories),
-        "unknown_platform": F.col("platform").isNotNull() & ~F.col("platform").isin(*known_platforms),
-    }
-    missing_columns = sum(1 for c in quality.REQUIRED_COLUMNS if c not in stream.columns)
-    deltas = _path(root, "audit_deltas")
-    out = _path(root, "audit")
-    rules = list(quality.AUDIT_RULES)
+    totals = _path(root, "audit_totals")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = batch.agg(
-            *[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in checks.items()]
-        ).withColumn("required_columns", F.lit(missing_columns).cast("bigint"))
-        stacked = ", ".join(f"'{r}', `{r}`" for r in rules)
-        counts.selectExpr(f"stack({len(rules)}, {stacked}) AS (rule, violations)").write.mode(
-            "overwrite"
-        ).parquet(_path(deltas, f"batch={batch_id}"))
-        totals = (
-            spark.read.parquet(deltas)
-            .filter(F.col("batch") <= batch_id)
-            .groupBy("rule")
-            .agg(
-                F.when(F.col("rule") == "required_columns", F.lit(missing_columns).cast("bigint"))
-                .otherwise(F.sum("violations"))
-                .alias("violations")
-            )
-        )
-        totals.coalesce(1).write.mode("overwrite").parquet(out)
+        counts = quality.audit_quotes(batch, start, end, known_categories, known_platforms)
+        before = _read_or_none(spark, f"{totals}/batch={batch_id - 1}")
+        if before is not None:
+            # Missing columns are a property of the table, not a count of rows.
+            counts = counts.unionByName(before.filter("rule != 'required_columns'"))
+            counts = counts.groupBy("rule").agg(F.sum("violations").alias("violations"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
+        latest = spark.read.parquet(f"{totals}/batch={batch_id}")
+        latest.write.mode("overwrite").parquet(_path(root, "audit"))
 
     return (
         stream.writeStream.foreachBatch(publish)
