@@ -79,7 +79,7 @@ def scan_licenses(
     candidate = F.lit(False)
     for sign in signs:
         candidate = candidate | text.contains(sign)
-    lines = F.split(text, r"(?<=[.:;])\s+|\s*\n\s*")
+    lines = F.split(text, r"(?<=[.:;])\s+(?!2\.0)|\s*\n\s*")
     flowing = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.:;]) (?!2\.0)")
 
     def identifiers(parts: F.Column) -> F.Column:

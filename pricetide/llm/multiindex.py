@@ -61,7 +61,7 @@ def nearest(
     centroids: int = 16,
     sample_rows: int = 4000,
     share: float = 0.7,
-    block_rows: int = 8192,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """``(query_id, rank, id_col, score)``: each query's vectors of largest inner product.
 
@@ -72,7 +72,8 @@ def nearest(
     The codebooks of ``centroids`` entries are fitted on at most ``sample_rows`` vectors; every
     vector is indexed. A query opens lists that hold ``share`` of all vectors: vectors without any
     structure need a large share for high recall, clustered ones a small one. Of equal vectors only
-    the smallest ids can be among the nearest, so no more than those are kept.
+    the smallest ids can be among the nearest, so no more than those are kept. Lists and queries
+    meet in blocks of about ``block_rows`` rows each, whatever the size of a list.
     """
     copies = Window.partitionBy("vector").orderBy("id")
     rows = (
@@ -143,13 +144,16 @@ def nearest(
         queries.where(usable(vector_col))
         .select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
         .dropDuplicates(["id"])
-        .select("id", "vector", F.inline(plan("vector")))
     )
+    parts = 1 + asked.count() // block_rows
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")
+    asked = asked.select("id", "vector", part, F.inline(plan("vector")))
     counts = F.element_at(F.lit(blocks.tolist()).cast("array<int>"), F.col("one") + 1)
     filed = index.withColumn("block", F.pmod(F.xxhash64("id"), counts).cast("int"))
+    filed = filed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     found = (
-        asked.groupBy("one", "block")
-        .cogroup(filed.groupBy("one", "block"))
+        asked.groupBy("one", "block", "part")
+        .cogroup(filed.groupBy("one", "block", "part"))
         .applyInPandas(rank, "query_id bigint, vec bigint, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec")

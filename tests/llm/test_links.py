@@ -75,7 +75,7 @@ def test_multi_index_recall_and_full_search(spark):
     queries = vectors.where("vec_id % 20 = 0")
     scores = points @ points.T
     for share, least in ((1.0, 1.0), (0.7, 0.9)):
-        rows = multiindex.nearest(vectors, queries, neighbours=5, centroids=8, share=share).collect()
+        rows = multiindex.nearest(vectors, queries, neighbours=5, centroids=8, share=share, block_rows=10).collect()
         found = {(r.query_id, r["rank"]): r.vec_id for r in rows}
         hits = 0
         for q in range(0, len(points), 20):

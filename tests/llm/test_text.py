@@ -85,10 +85,11 @@ def test_license_rules(spark):
     sentences = dict(licenses.SENTENCES)
     mit = f"{sentences['mit-grant']}\n\n{sentences['mit-notice']}"
     texts = ["Intro.\nReleased under the MIT License.\nAll rights reserved.", mit.replace(", ", ",\n"), None, "",
-             "A licence plate.", sentences["apache-2-copy"]]
+             "A licence plate.", sentences["apache-2-copy"],
+             f"A title\nReleased under the MIT License.\n{sentences['mpl-2-form']}"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "licenses int, text string")
     found = licenses.scan_licenses(docs.withColumnRenamed("licenses", "id")).orderBy("id").collect()
-    assert [r.licenses for r in found] == [["MIT", "all-rights-reserved"], ["MIT"], [], [], [], []]
+    assert [r.licenses for r in found] == [["MIT", "all-rights-reserved"], ["MIT"], [], [], [], [], ["MIT", "MPL-2.0"]]
     assert found[5].unmatched_sentences == ["apache-2-copy"]
     for _, text in licenses.SENTENCES:
         assert any(sign in text.lower() for sign in licenses.SIGNS + ["public license"]), text
