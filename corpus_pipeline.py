@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Interleave the sources so that none outweighs all others together, in the order of use."""
-    return mixing.mix(docs).where("in_mix").orderBy("mix_place").select(*docs.columns)
+    """Interleave all documents in the order of use, each source spread evenly by its size."""
+    return mixing.mix(docs).orderBy("mix_place").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -110,7 +110,7 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's slot in a mix in which no source outweighs all others together."""
+    """Every document's slot in a mix in which each source weighs as much as it has documents."""
     return mixing.mix(read_table(spark, folder, "documents").select("doc_id", "source"))
 
 

@@ -16,8 +16,7 @@ def source_slots(sizes: DataFrame, weights: dict[str, float] | None, resolution:
     """Add ``slots``: how many of a period's slots a source gets; the period is their sum."""
     everything = Window.partitionBy(F.lit(0))
     if weights is None:
-        others = F.sum("rows").over(everything) - F.col("rows")
-        weight = F.when(others > 0, F.least("rows", others)).otherwise(F.col("rows"))
+        weight = F.col("rows")
     else:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
         weight = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(0.0))
@@ -70,13 +69,13 @@ def mix(
 ) -> DataFrame:
     """Add ``mix_slot``, ``mix_release``, ``mix_deadline``, ``mix_place`` and ``in_mix`` to every row.
 
-    Sorted by ``mix_place``, the rows with ``in_mix`` are the mix. It ends when only one source has
-    documents left, which is then no longer mixed with anything. A source that runs out earlier
-    leaves its slots empty, and the others keep their proportions.
+    Sorted by ``mix_place``, the rows with ``in_mix`` are the mix. By default a source weighs as much
+    as it has documents, and every document is in the mix. A source that runs out early leaves its
+    slots empty, and the others keep their proportions; what the last source has left follows.
 
-    ``weights`` maps sources to target weights, which are met to one part in ``resolution``;
-    sources without a weight stay out, with null in the new columns. By default a source weighs as
-    much as it has documents, but no more than all others together. A null source is a source of
+    ``weights`` maps sources to target weights instead; sources without a weight stay out, with null
+    in the new columns. The mix then ends when only one source has documents left, as the weights
+    can't be met any more. Weights are met to one part in ``resolution``. A null source is a source of
     its own. Within a source the order is that of a hash of the ids; of repeated rows any may come
     first. Columns with the names of the new ones are replaced.
 
@@ -129,5 +128,5 @@ def mix(
         F.expr("block * period div slots").alias("mix_release"),
         F.expr("((block + 1) * period + slots - 1) div slots").alias("mix_deadline"),
         F.expr(f"mix_slot * {block_rows} + number % {block_rows}").alias("mix_place"),
-        F.coalesce(F.expr("mix_slot <= mix_end"), F.lit(False)).alias("in_mix"),
+        (F.lit(True) if weights is None else F.coalesce(F.expr("mix_slot <= mix_end"), F.lit(False))).alias("in_mix"),
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pricetide.llm import bpe, jobs, language, licenses, lines, mixing, toxicity
 from tests.conftest import table_folder
 
@@ -109,6 +110,15 @@ def test_mix_stays_within_a_block_of_its_weights(spark, weights):
             assert abs(placed - cut / 5 * size / 1000) < 1
 
 
+@pytest.mark.parametrize("sizes", [{"a": 900, "b": 60, "c": 40}, {"a": 100, "b": 100, "c": 100}, {"a": 2990, "b": 10}])
+def test_corpus_mix_keeps_every_document(spark, sizes):
+    rows = [(k, None, None, s) for k, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(len(rows)))
+    assert mixing.mix(docs).where("in_mix").count() == len(rows)
+
+
 def test_mix_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, None, None), (1, None, None, None), (None, None, None, "x")], DOCS)
     assert mixing.mix(docs).count() == 3
