@@ -1,7 +1,7 @@
 """Licence detection by sentence rules.
 
-A text's sentences are normalised and looked up among known licence sentences. The identifiers
-found, in their order, are then matched against an ordered list of licence rules; what a rule has
+Known licence sentences are looked up in a text's normalised words, from one sentence or line end
+to another, whatever line breaks and punctuation lie between. The identifiers found, in their order, are then matched against an ordered list of licence rules; what a rule has
 matched is used up, so longer licences come before the shorter ones that share sentences.
 """
 
@@ -55,8 +55,8 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-#: Every known sentence holds one of these, in lower case.
-SIGNS = ["licen", "redistribut", "copyright notice", "rights reserved"]
+#: Every known sentence holds one of these words or parts of words, in lower case.
+SIGNS = ["licen", "redistribut", "copyright", "reserved"]
 
 
 def normalised(sentence: str) -> str:
@@ -70,24 +70,23 @@ def scan_licenses(
 
     ``license_sentences`` are the identifiers found, in the text's order; ``licenses`` follow the
     order of the rules, each once; known sentences that fit no rule are left in the last column.
-    A sentence ends at a full stop, colon or semicolon before white space, or at a line end; case,
-    punctuation and spacing don't matter, and a licence sentence may run over line ends. Texts that
+    A known sentence starts and ends at a full stop, colon or semicolon before white space, or at a
+    line end, and may run over any of these; case, punctuation and spacing don't matter. Texts that
     are null or empty have empty arrays. Columns of these names are replaced.
     """
-    known = F.create_map(*[F.lit(x) for name, text in sentences for x in (normalised(text), name)])
+    names = {normalised(text): name for name, text in sentences}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    # Where one sentence starts with another, the longer one is tried first.
+    longest = sorted(names, key=len, reverse=True)
+    pattern = rf"(?<=\|)(?:{'|'.join(x.replace(' ', '[ |]') for x in longest)})(?=\|)"
     text = F.lower(F.col(text_col))
     candidate = F.lit(False)
     for sign in signs:
         candidate = candidate | text.contains(sign)
-    lines = F.split(text, r"(?<=[.:;])\s+(?!2\.0)|\s*\n\s*")
-    flowing = F.split(F.regexp_replace(text, r"\s+", " "), r"(?<=[.:;]) (?!2\.0)")
-
-    def identifiers(parts: F.Column) -> F.Column:
-        clean = F.transform(parts, lambda x: F.trim(F.regexp_replace(x, "[^a-z0-9]+", " ")))
-        return F.filter(F.transform(clean, lambda x: F.try_element_at(known, x)), F.isnotnull)
-
-    by_line, by_flow = identifiers(lines), identifiers(flowing)
-    found = F.when(F.size(by_line) >= F.size(by_flow), by_line).otherwise(by_flow)
+    ends = F.concat(F.lit("|"), F.regexp_replace(text, r"(?<=[.:;])\s+|\n", "|"), F.lit("|"))
+    words = F.regexp_replace(F.regexp_replace(ends, "[^a-z0-9|]+", " "), r" ?\|[ |]*", "|")
+    matches = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
+    found = F.transform(matches, lambda x: F.try_element_at(known, F.translate(x, "|", " ")))
     nothing = F.array().cast("array<string>")
     marked = docs.withColumn(
         "license_sentences", F.when(F.coalesce(candidate, F.lit(False)), found).otherwise(nothing)

@@ -96,6 +96,46 @@ def test_license_rules(spark):
         assert any(sign in text.lower() for sign in licenses.SIGNS + ["public license"]), text
 
 
+def licenses_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    return [r.licenses for r in licenses.scan_licenses(docs).orderBy("id").collect()]
+
+
+def test_standard_notices_as_in_source_files(spark):
+    # The licences' own notices, with made-up names of programs and owners.
+    gpl_3 = """    Tidewatch, a clock
+    Copyright (C) 2020  A. Writer
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+    gpl_2 = """/*
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */"""
+    mit = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    found = licenses_of(spark, [gpl_3, gpl_2, mit, gpl_3.replace("\n", "\r\n")])
+    assert found == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["GPL-3.0-or-later"]]
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, "c": 0.2}])
 def test_mix_stays_within_a_block_of_its_weights(spark, weights):
     sizes = {"a": 500, "b": 300, "c": 200}
