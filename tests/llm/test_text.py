@@ -136,6 +136,11 @@ copies or substantial portions of the Software.
     assert found == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["GPL-3.0-or-later"]]
 
 
+def test_licenses_on_a_line_and_over_lines(spark):
+    text = "A title\nReleased under the MIT License.\nMore words here. This Source Code Form is subject to\nthe terms of the Mozilla Public License, v. 2.0."
+    assert licenses_of(spark, [text]) == [["MIT", "MPL-2.0"]]
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, "c": 0.2}])
 def test_mix_stays_within_a_block_of_its_weights(spark, weights):
     sizes = {"a": 500, "b": 300, "c": 200}
