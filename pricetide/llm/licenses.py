@@ -34,29 +34,86 @@ SENTENCES = [
     ("cc-by-sa-ref", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-ref", "Licensed under CC BY-NC 4.0."),
     ("reserved", "All rights reserved."),
+    ("apache-2-copy", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"),
+    ("gpl-2-only", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("lgpl-2-free", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    *[("lgpl-2.1-free", f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.") for work in ("library", "program")],
+    *[("lgpl-3-free", f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.") for work in ("library", "program")],
+    ("agpl-3-free", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions, and the following disclaimer."),
+    ("bsd-endorse", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("bsd-endorse", "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("0bsd-grant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("mpl-1.1-form", 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License.'),
+    ("epl-1-form", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    *[("epl-2-form", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {version} which {place} available at {at}://www.eclipse.org/legal/epl-{end}") for version in ("2.0", "v. 2.0", "v2.0") for place in ("is", "accompanies this distribution, and is") for at in ("http", "https") for end in ("2.0", "v20.html")],
+    ("unlicense-form", "This is free and unencumbered software released into the public domain."),
+    ("cc0-form", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."),
+    ("cc0-title", "CC0 1.0 Universal"),
+    ("bsl-ref", "Distributed under the Boost Software License, Version 1.0."),
+    ("zlib-grant", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("wtfpl-grant", "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is allowed as long as the name is changed."),
+    *[(f"cc-{code}-ref", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for code, name in (("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"), ("by-nd", "Attribution-NoDerivatives"), ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"))],
+    *[(f"cc-{code}-ref", f"Licensed under CC {code.upper()} 4.0.") for code in ("by-nd", "by-nc-sa", "by-nc-nd")],
+    *[(name, f"{done} under the {title}.") for done in ("Licensed", "Released", "Distributed") for name, title in (
+        ("mit-ref", "MIT License"), ("apache-2-ref", "Apache License 2.0"), ("bsd-3-ref", "BSD 3-Clause License"), ("bsd-2-ref", "BSD 2-Clause License"), ("isc-ref", "ISC License"), ("gpl-3-ref", "GNU General Public License, version 3"), ("gpl-2-ref", "GNU General Public License, version 2"), ("lgpl-3-ref", "GNU Lesser General Public License, version 3"), ("lgpl-2.1-ref", "GNU Lesser General Public License, version 2.1"), ("agpl-3-ref", "GNU Affero General Public License, version 3"), ("mpl-2-ref", "Mozilla Public License 2.0"), ("epl-2-ref", "Eclipse Public License 2.0"), ("cc0-ref", "CC0 1.0"), ("unlicense-ref", "Unlicense"))],
 ]
 
+#: Wording that differs from owner to owner, and what the known sentences have in its place.
+OWNERS = r"neither the name of [^|]{1,200}(?:\|[^|]{1,200}){0,3}?[ |]nor the names of (?:its|their|the)[ |]contributors"
+OWNER = "neither the name of the copyright holder nor the names of its contributors"
+
 #: Licences and the sentences they are made of, in the order in which the rules are tried.
 RULES = [
     ("Apache-2.0", ["apache-2-the-license", "apache-2-compliance", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-the-license"]),
     ("Apache-2.0", ["apache-2-ref"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("BSD-3-Clause", ["bsd-3-ref"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-2-Clause", ["bsd-2-ref"]),
+    ("AGPL-3.0-or-later", ["agpl-3-free"]),
+    ("AGPL-3.0", ["agpl-3-ref"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-free"]),
+    ("LGPL-3.0", ["lgpl-3-ref"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-free"]),
+    ("LGPL-2.1", ["lgpl-2.1-ref"]),
+    ("LGPL-2.0-or-later", ["lgpl-2-free"]),
     ("GPL-3.0-or-later", ["gpl-free"]),
     ("GPL-2.0-or-later", ["gpl-2-free"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
     ("GPL-3.0", ["gpl-3-ref"]),
+    ("GPL-2.0", ["gpl-2-ref"]),
     ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-ref"]),
+    ("0BSD", ["0bsd-grant"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-ref"]),
     ("MPL-2.0", ["mpl-2-form"]),
+    ("MPL-2.0", ["mpl-2-ref"]),
+    ("MPL-1.1", ["mpl-1.1-form"]),
+    ("EPL-2.0", ["epl-2-form"]),
+    ("EPL-2.0", ["epl-2-ref"]),
+    ("EPL-1.0", ["epl-1-form"]),
+    ("Unlicense", ["unlicense-form"]),
+    ("Unlicense", ["unlicense-ref"]),
+    ("CC0-1.0", ["cc0-form"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC0-1.0", ["cc0-ref"]),
+    ("BSL-1.0", ["bsl-ref"]),
+    ("Zlib", ["zlib-grant"]),
+    ("WTFPL", ["wtfpl-grant"]),
     ("CC-BY-4.0", ["cc-by-ref"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-ref"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-ref"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-ref"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-ref"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-ref"]),
     ("all-rights-reserved", ["reserved"]),
 ]
 
 #: Every known sentence holds one of these words or parts of words, in lower case.
-SIGNS = ["licen", "redistribut", "copyright", "reserved"]
+SIGNS = ["licen", "redistribut", "copyright", "reserved", "permi", "domain", "cc0"]
 
 
 def normalised(sentence: str) -> str:
@@ -85,6 +142,7 @@ def scan_licenses(
         candidate = candidate | text.contains(sign)
     ends = F.concat(F.lit("|"), F.regexp_replace(text, r"(?<=[.:;])\s+|\n", "|"), F.lit("|"))
     words = F.regexp_replace(F.regexp_replace(ends, "[^a-z0-9|]+", " "), r" ?\|[ |]*", "|")
+    words = F.regexp_replace(words, OWNERS, OWNER)
     matches = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
     found = F.transform(matches, lambda x: F.try_element_at(known, F.translate(x, "|", " ")))
     nothing = F.array().cast("array<string>")

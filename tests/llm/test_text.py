@@ -136,6 +136,40 @@ copies or substantial portions of the Software.
     assert found == [["GPL-3.0-or-later"], ["GPL-2.0-or-later"], ["MIT"], ["GPL-3.0-or-later"]]
 
 
+def test_common_licenses(spark):
+    # The licences' own notices, with made-up owners.
+    bsd_2 = """Copyright (c) 2020, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    bsd_3 = bsd_2 + """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    lgpl = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    texts = [bsd_2, bsd_3.format("the copyright holder"), bsd_3.format("Example Inc."), lgpl,
+             "This is free and unencumbered software released into the public domain.", "CC0 1.0 Universal"]
+    reserved = "all-rights-reserved"
+    assert [[x for x in found if x != reserved] for found in licenses_of(spark, texts)] == [
+        ["BSD-2-Clause"], ["BSD-3-Clause"], ["BSD-3-Clause"], ["LGPL-2.1-or-later"], ["Unlicense"], ["CC0-1.0"]
+    ]
+    used = {name for _, names in licenses.RULES for name in names}
+    assert used >= {name for name, _ in licenses.SENTENCES} - {"apache-2-copy", "apache-2-compliance"}
+
+
 def test_licenses_on_a_line_and_over_lines(spark):
     text = "A title\nReleased under the MIT License.\nMore words here. This Source Code Form is subject to\nthe terms of the Mozilla Public License, v. 2.0."
     assert licenses_of(spark, [text]) == [["MIT", "MPL-2.0"]]
