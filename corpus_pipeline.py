@@ -19,6 +19,9 @@ from pricetide.storage import new_run_folder
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without a letter."""
     model = language.fit_languages(docs)
+    if not model.families:
+        # Nothing to learn from: no document has a language.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs.withColumn("row", F.struct(*docs.columns)), model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 

@@ -37,6 +37,11 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_corpus_without_language_labels_keeps_readable_documents(spark):
+    docs = spark.createDataFrame([(1, "the cat", None, "a"), (2, "12 %", None, "a"), (3, None, None, "a")], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [1]
+
+
 def test_held_out_toxicity(spark):
     folder = table_folder("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
