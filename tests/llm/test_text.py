@@ -101,6 +101,18 @@ def test_license_rules(spark):
         assert any(sign in text.lower() for sign in licenses.SIGNS + ["public license"]), text
 
 
+def test_templates_with_several_fields_anywhere(spark):
+    # Made-up words; the later lines have changed, added and missing words at various places.
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(75)]
+    changed = [["x", "y", *words[2:]], [*words[:14], "x", "y", *words[16:]], [*words[:5], "x", *words[6:60], "y", *words[61:]],
+               [*words[:30], "x", *words[30:]], [*words[:30], *words[32:]]]
+    other = [*words[:40], *(f"z{w}" for w in words[40:])]
+    texts = [" ".join(line) + "\nOk." for line in [words, *changed, other]]
+    docs = spark.createDataFrame([(k, t, "en", "a") for k, t in enumerate(texts)], DOCS)
+    found = lines.drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r.lines_dropped for r in found] == [0, 1, 1, 1, 1, 1, 0]
+
+
 def licenses_of(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     return [r.licenses for r in licenses.scan_licenses(docs).orderBy("id").collect()]
