@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import (
+    alignment,
     bpe,
     covertree,
     language,
@@ -118,3 +119,26 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names or quotes."""
     docs = read_table(spark, folder, "documents")
     return licenses.scan_licenses(docs.select("doc_id", "text")).drop("text")
+
+
+def token_alignment(
+    spark: SparkSession,
+    folder: str,
+    first: str = "byte_bpe_50k.json",
+    second: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How the tokens of two tokenizers lie on every document, and how firm their links are.
+
+    Both files lie in the folder that ``TOKENIZER_DIR`` names, unless given by path.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, second), "rb") as file:
+        model = file.read()
+    aligned = alignment.align(docs, bpe.read_vocabulary(os.path.join(tokenizers, first)), model)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    stored = f"{new_run_folder(spark, 'token_alignment')}/aligned"
+    aligned.withColumn("groups_sha256", digest).drop("text", "groups").write.parquet(stored)
+    weighed = alignment.weigh_links(spark.read.parquet(stored))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return weighed.select("doc_id", *[F.col(c).cast("long") for c in counts], "groups_sha256")
