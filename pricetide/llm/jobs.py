@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pricetide.llm import (
     alignment,
     bpe,
+    chats,
     covertree,
     language,
     licenses,
     lines,
     mixing,
     multiindex,
+    prefixes,
     simhash,
     toxicity,
     warc,
@@ -142,3 +144,36 @@ def token_alignment(
     weighed = alignment.weigh_links(spark.read.parquet(stored))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return weighed.select("doc_id", *[F.col(c).cast("long") for c in counts], "groups_sha256")
+
+
+def prefix_savings(conversations: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """What reading each shared conversation prefix only once would save, per node of their trie.
+
+    ``members`` names conversations that may have no turns. ``ends_sha256`` is the digest of the
+    ids of the conversations that end at the node.
+    """
+    nodes, ends = prefixes.prefix_trie(conversations, members)
+    digests = prefixes.digest_members(ends)
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    found = nodes.join(digests, ["conv_id", "depth"], "left").withColumn("depth", F.col("depth").cast("long"))
+    return found.select(*nodes.columns, digest)
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Sizes and digests of every formatted conversation, its turns and the text to learn from it.
+
+    All are taken from the formatted text: the turns are read back from it, the text to learn lies
+    under its loss mask.
+    """
+    formatted = chats.format_chats(conversations)
+    learned = chats.learned_text(F.col("formatted"), F.col("turns"))
+    read = formatted.select("*", chats.read_chats(F.col("formatted")).alias("read"), learned.alias("learned"))
+    every = F.transform("read", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("read").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(every, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
