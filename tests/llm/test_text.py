@@ -113,6 +113,46 @@ def test_templates_with_several_fields_anywhere(spark):
     assert [r.lines_dropped for r in found] == [0, 1, 1, 1, 1, 1, 0]
 
 
+def test_recurring_lines_equal_a_comparison_of_all(spark):
+    rng = random.Random(11)
+    # Made-up lines: short ones, and long ones with a changed, added or missing word; others only
+    # begin like them.
+    def words(n):
+        return [rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randrange(1, 4) for _ in range(n)]
+
+    base = [words(n) for n in (2, 3, 11, 16, 30)]
+    base.append(base[-1][:3] + words(27))
+
+    def variant():
+        line = list(rng.choice(base))
+        if rng.random() < 0.3:
+            return " ".join(line[: len(line) // 2] + words(len(line) - len(line) // 2))
+        at = rng.randrange(len(line))
+        line[at : at + rng.randrange(2)] = rng.choice([["x"], []])
+        return " ".join(line)
+
+    texts = ["\n".join(" ".join(line) for line in base)]
+    texts += ["\n".join(variant() for _ in range(3)) for _ in range(40)] + ["Share this page", "Share this page"]
+    rows = [(k, t, None, "x") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, gone string")
+    found = lines.drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert found[-1].text == "" and all(r.gone == "x" for r in found)
+
+    def fields(one, other):  # tokens of the longer line that aren't in the other, in order
+        table = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(other):
+                table[i + 1][j + 1] = table[i][j] + 1 if a == b else max(table[i][j + 1], table[i + 1][j])
+        return max(len(one), len(other)) - table[-1][-1]
+
+    expected = []
+    for k, text in enumerate(texts):
+        earlier = [line.split() for other in texts[:k] for line in other.split("\n")]
+        tokens = [line.split() for line in text.split("\n")]
+        expected.append(sum(len(t) > 1 and any(fields(t, e) <= max(0, max(len(t), len(e)) // 5 - 1) for e in earlier) for t in tokens))
+    assert [r.lines_dropped for r in found] == expected
+
+
 def licenses_of(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     return [r.licenses for r in licenses.scan_licenses(docs).orderBy("id").collect()]
