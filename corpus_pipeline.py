@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; :func:`run` stores every
-stage's result and hands it to the next. All stages but the last keep the columns of ``documents``.
+stage's result and hands it to the next. All stages but the last keep the columns of ``documents``;
+the mix adds each document's place in it.
 """
 
 from __future__ import annotations
@@ -37,23 +38,32 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; documents without id stay."""
-    groups = simhash.near_duplicates(docs).where("component_id is not null")
-    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """Keep the first document of each group of near duplicates.
+
+    Documents are told apart by id and text, so different texts that share an id all stay.
+    """
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"), "text")
+    groups = simhash.near_duplicates(rows.select("key", "text"), id_col="key")
+    first = groups.select(F.col("component_id").alias("key")).distinct()
+    return rows.drop("text").join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Interleave all documents in the order of use, each source spread evenly by its size."""
-    return mixing.mix(docs).orderBy("mix_place").select(*docs.columns)
+    """Interleave all documents, each source spread evenly by its size.
+
+    Stored tables don't keep the order of their rows, so ``mix_place`` numbers them: training reads
+    the documents in that order.
+    """
+    return mixing.mix(docs).select(*docs.columns, "mix_place")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, with the tokenizer in the folder ``TOKENIZER_DIR``."""
+    """Token ids of every document and its place in the mix; ``TOKENIZER_DIR`` names the tokenizer's folder."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coded = bpe.encode(docs, bpe.read_vocabulary(path))
-    return coded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids")
+    ids = F.size("token_ids").alias("n_tokens")
+    return coded.select("mix_place", "doc_id", "lang", "source", ids, "token_ids")
 
 
 STAGES = [
