@@ -78,7 +78,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on at most ``per_language`` whole texts of each language in ``lang_col``.
 
-    Rows without id, language or text teach nothing; without any labelled row the model knows no
+    Rows without id, language or text teach nothing, and of rows that repeat an id and language only
+    one text does; without any labelled row the model knows no
     language and answers ``und``.
     """
     known = docs.where(F.col(text_col).isNotNull())
@@ -93,8 +94,12 @@ def fit_languages(
         return texts.map(shares)
 
     rows = (
-        known.select(F.col(id_col).alias("sample_id"), F.col(text_col).cast("binary").alias("raw"))
-        .join(F.broadcast(chosen), "sample_id")
+        known.select(
+            F.col(id_col).alias("sample_id"), F.col(lang_col).alias("sample_label"), F.col(text_col).cast("binary").alias("raw")
+        )
+        .join(F.broadcast(chosen), ["sample_id", "sample_label"])
+        .groupBy("sample_id", "sample_label")
+        .agg(F.min("raw").alias("raw"))
         .select("sample_label", trigram_shares("raw").alias("shares"))
     )
     sample = rows.toArrow().to_pandas()

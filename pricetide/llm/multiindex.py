@@ -86,6 +86,12 @@ def nearest(
         .checkpoint()
     )
     sample = sampled(rows, "id", "vector", sample_rows)
+    if not len(sample):
+        nothing = F.lit(0)
+        empty = vectors.select(
+            nothing.cast("bigint").alias("query_id"), nothing.alias("rank"), id_col, nothing.cast("double").alias("score")
+        )
+        return empty.where("false")
     half = sample.shape[1] // 2
     books = [codebook(part, centroids) for part in (sample[:, :half], sample[:, half:])]
 
@@ -121,15 +127,19 @@ def nearest(
     def rank(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec": [], "score": []}, dtype="int64")]
         if len(asked) and len(filed):
-            points, ids, two = matrix(filed.vector), filed.id.to_numpy(), filed.two.to_numpy()
+            filed = filed.sort_values("two")
+            points, ids = matrix(filed.vector), filed.id.to_numpy()
+            held_here, starts = np.unique(filed.two.to_numpy(), return_index=True)
+            ranges = list(zip(held_here, starts, [*starts[1:], len(ids)], strict=True))
             for at in range(0, len(asked), 256):
                 some = asked.iloc[at : at + 256]
                 queries_here = matrix(some.vector)
-                rough = queries_here @ points.T
-                for query, own, lists, near in zip(
-                    some.id, queries_here, some.lists, rough, strict=True
-                ):
-                    near[~np.isin(two, lists) | (ids == query)] = -np.inf
+                rough = np.full((len(some), len(ids)), -np.inf)
+                for two, start, end in ranges:  # only queries that open a list are compared with it
+                    opens = np.flatnonzero([two in lists for lists in some.lists])
+                    rough[opens, start:end] = queries_here[opens] @ points[start:end].T
+                for query, own, near in zip(some.id, queries_here, rough, strict=True):
+                    near[ids == query] = -np.inf
                     most = min(neighbours, len(near))
                     bar = np.partition(near, -most)[-most]
                     best = np.flatnonzero((near >= bar - 1e-9 * abs(bar)) & (near > -np.inf))

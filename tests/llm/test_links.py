@@ -106,3 +106,10 @@ def test_loser_tree_merges_any_number_of_runs():
     for count in range(9):
         runs = [sorted((int(x),) for x in rng.integers(0, 50, rng.integers(0, 9))) for _ in range(count)]
         assert list(warc.LoserTree([iter(run) for run in runs])) == sorted(x for run in runs for x in run)
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    _, vectors = embeddings(spark)
+    for none in (vectors.limit(0), vectors.where("vec_id >= 1000")):
+        found = multiindex.nearest(none, vectors)
+        assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.count() == 0

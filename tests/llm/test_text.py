@@ -37,6 +37,14 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rows_without_language_teach_nothing(spark):
+    # Made-up texts; the French one shares an id with a labelled row but has no language itself.
+    rows = [(1, "the cat and the dog " * 9, "en", "a"), (2, "der Hund und die Katze " * 9, "de", "a")]
+    labelled = language.fit_languages(spark.createDataFrame(rows, DOCS))
+    mixed = language.fit_languages(spark.createDataFrame([*rows, (1, "le chat et le chien " * 99, None, "a")], DOCS))
+    assert (labelled.weights == mixed.weights).all()
+
+
 def test_corpus_without_language_labels_keeps_readable_documents(spark):
     docs = spark.createDataFrame([(1, "the cat", None, "a"), (2, "12 %", None, "a"), (3, None, None, "a")], DOCS)
     assert [r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, "").collect()] == [1]
