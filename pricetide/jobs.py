@@ -20,12 +20,15 @@ from pricetide.operators import (
     indices,
     markets,
     models,
+    multilateral,
+    price_files,
     quality,
     reports,
+    revisions,
     summaries,
     warehouse,
 )
-from pricetide.plans import basket_run, sales_weighted, warehouse_run
+from pricetide.plans import basket_run, feeds, sales_weighted, warehouse_run
 from pricetide.plans.layers import CLEAN_SCHEMA, layer_path
 from pricetide.sinks import files as sinks
 from pricetide.sinks.warehouse import load_monthly_table as _load_monthly
@@ -461,7 +464,7 @@ def write_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     from pricetide.plans.layers import SUMMARY_SCHEMAS
 
     root = storage.new_run_folder(spark, "write_summary_csv")
-    sku, cat, ovr = _summaries(spark, folder)
+    sku, cat, ovr = _summaries(spark, folder, shared=True)
     parts = []
     for name, df, schema in (
         ("sku", sku, SUMMARY_SCHEMAS["sku_daily"]),
@@ -485,13 +488,15 @@ def write_json_records(spark: SparkSession, folder: str) -> DataFrame:
     JSON array.
     """
     root = storage.new_run_folder(spark, "write_json_records")
+    sku, _, ovr = _summaries(spark, folder, shared=True)
+    found = indices.compute_indices(sku, BASE_DATE)
     for name, feed in (
-        ("overall_index", overall_index),
-        ("daily_report", daily_report),
-        ("basket_index", basket_overall_index),
+        ("overall_index", found["overall"]),
+        ("daily_report", reports.daily_report(found["overall"], ovr)),
+        ("basket_index", basket_overall_index(spark, folder)),
     ):
-        sinks.write_json_array(feed(spark, folder), layer_path(root, name))
-    si = sku_index(spark, folder)
+        sinks.write_json_array(feed, layer_path(root, name))
+    si = found["sku"]
     path = layer_path(root, "sku_index")
     sinks.write_json_records(si, path)
     return spark.read.schema(si.schema).json(path)
@@ -633,3 +638,40 @@ def category_index_rebased(
 def basket_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Each leaf category's contribution to the daily change of the basket index."""
     return basket.basket_contributions(_basket(spark, folder)["category"])
+
+
+# Index methods and publications -------------------------------------------------
+
+
+def weekly_multilateral_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly price index from all pairs of weeks."""
+    return multilateral.weekly_multilateral_index(_clean(spark, folder))
+
+
+def index_revision_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall index as it was known up to five days after each quote day."""
+    return revisions.index_revisions(read_price_quotes(spark, folder), BASE_DATE)
+
+
+def basket_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What is missing or wrong in each daily basket price file."""
+    return price_files.audit_price_files(
+        read_basket_prices(spark, folder),
+        read_basket_products(spark, folder),
+        read_basket_categories(spark, folder),
+    )
+
+
+def dashboard_feeds_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the dashboard's six feeds; the quotes are cleaned once for all of them."""
+    sku, _, ovr = _summaries(spark, folder, shared=True)
+    found = indices.compute_indices(sku, BASE_DATE)
+    published = {
+        "overall_index": found["overall"].select("date", "index", "change_pct"),
+        "category_index": found["category"],
+        "sku_index": found["sku"],
+        "top_movers": found["top"],
+        "daily_report": reports.daily_report(found["overall"], ovr),
+        "basket_index": _basket(spark, folder)["index"],
+    }
+    return feeds.publish_feeds(spark, published, storage.new_run_folder(spark, "dashboard_feeds"))

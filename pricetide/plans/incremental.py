@@ -65,21 +65,19 @@ def merge_late_quotes(
     nothing. Returns the merged SKU summary.
     """
     affected = late_rows(raw).select(parse_quote_day("date").alias("date"), "sku_id").distinct()
-    affected_days = affected.select("date").distinct()
     quotes = raw.withColumn("_day", parse_quote_day("date")).join(
         affected.withColumnRenamed("date", "_day"), ["_day", "sku_id"], "left_semi"
     ).drop("_day")
     recomputed = summaries.sku_daily(cleaning.clean_quotes(quotes))
-    stored = read_summary(spark, root, "sku_daily")
-    kept = stored.join(affected_days, "date", "left_semi").join(affected, ["date", "sku_id"], "left_anti")
+    days = {row[0] for row in affected.select("date").distinct().collect()}
+    stored = read_layer(spark, root, "sku_daily", SKU_DAILY, "parquet", keep_dt=True)
+    kept = stored.where(F.col("dt").isin(days)).drop("dt").join(affected, ["date", "sku_id"], "left_anti")
     merged_days = kept.unionByName(recomputed)
     staging = posixpath.join(scratch, "sku_daily_merge")
     write_daily_partitions(merged_days, staging, fmt="parquet")
     staged = read_layer(spark, scratch, "sku_daily_merge", SKU_DAILY, "parquet")
     write_daily_partitions(staged, layer_path(root, "sku_daily"), fmt="parquet")
-    days = {row[0] for row in affected_days.collect()}
-    emptied = days & stored_days(spark, root, "sku_daily", SKU_DAILY, "parquet")
-    emptied -= stored_days(spark, scratch, "sku_daily_merge", SKU_DAILY, "parquet")
+    emptied = (days & stored_days(spark, root, "sku_daily")) - stored_days(spark, scratch, "sku_daily_merge")
     clear_days(spark, layer_path(root, "sku_daily"), emptied, SKU_DAILY, fmt="parquet")
     return read_summary(spark, root, "sku_daily")
 

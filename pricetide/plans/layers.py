@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,10 +81,14 @@ def read_layer(
         return empty.withColumn("dt", F.lit(None).cast("date")) if keep_dt else empty
 
 
-def stored_days(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str) -> set:
-    """The quote days that a stored layer holds; as many as its calendar has."""
-    days = read_layer(spark, root, name, schema, fmt, keep_dt=True).select("dt").distinct()
-    return {row.dt for row in days.where("dt is not null").collect()}
+def stored_days(spark: SparkSession, root: str, name: str) -> set[dt.date]:
+    """The quote days that a stored layer has folders for; none of their files is opened."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(layer_path(root, name))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return set()
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return {dt.date.fromisoformat(n[3:]) for n in names if re.fullmatch(r"dt=\d{4}-\d\d-\d\d", n)}
 
 
 def read_raw_layer(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pricetide.plans.layers import (
     layer_path,
     nan_safe,
     read_clean_layer,
+    read_layer,
     read_summary,
     stored_days,
 )
@@ -116,9 +117,10 @@ def write_layers(
     )
     # Category and market summaries derive from the stored SKU summary of the
     # written days, which is far smaller than the clean quotes.
-    sku = read_summary(spark, root, "sku_daily")
+    sku = read_layer(spark, root, "sku_daily", SUMMARY_SCHEMAS["sku_daily"], "parquet", keep_dt=True)
     if selected is not None:
-        sku = sku.withColumn("_day", F.col("date")).filter(selected).drop("_day")
+        sku = sku.withColumn("_day", F.col("dt")).filter(selected).drop("_day")
+    sku = sku.drop("dt")
     run_together(
         *[
             (lambda name=name, df=df: write_daily_partitions(df, layer_path(root, name), fmt="parquet", observation=obs[name]))
@@ -139,7 +141,7 @@ def _clear_emptied_days(
     A day has clean quotes exactly when a quote passes the rules on single quotes: prices at the
     median or below are no spikes, and one quote of each listing stays.
     """
-    stored = {name: stored_days(spark, root, name, *how) for name, how in layers.items()}
+    stored = {name: stored_days(spark, root, name) for name in layers}
     every = sorted(set().union(*stored.values()))
     if not every:
         return
