@@ -19,6 +19,7 @@ WRITING = {
     "basket_index_run",
     "sales_weighted_index_run",
     "layer_counts",
+    "dashboard_feeds_run",
 }
 
 JOBS = sorted(
@@ -28,14 +29,14 @@ JOBS = sorted(
 )
 
 # Operators whose single-partition exchange sits above data with one row per
-# day (series windows, small feeds) or a top-k, which are bounded.
+# day, week or daily file (series windows, small feeds) or a top-k, which are bounded.
 DAY_SIZED = {
     "overall_index", "daily_report", "index_long", "index_trend", "monthly_index_summary",
     "promo_day_summary", "index_range", "index_comparison", "chained_overall_index",
     "overall_index_forecast", "overview", "category_overview", "top_sku_days",
     "category_ranking", "category_top_skus", "quote_totals", "sku_coverage", "audit_quotes",
     "basket_index_change", "quote_calendar", "category_price_elasticity",
-    "basket_contributions",
+    "basket_contributions", "basket_file_audit", "weekly_multilateral_index",
 }
 
 
