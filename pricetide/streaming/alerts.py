@@ -33,7 +33,8 @@ def follow_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     state.update((int(quotes.quote_id.iloc[-1]), float(quotes.price.iloc[-1])))
     quotes["prev_price"] = quotes.price.shift(fill_value=last_price if last_id is not None else float("nan"))
     quotes = quotes[quotes.prev_price.notna()]
-    yield quotes[["quote_id", "date", *LISTING, "prev_price", "price"]]
+    if len(quotes):
+        yield quotes[["quote_id", "date", *LISTING, "prev_price", "price"]]
 
 
 def start_price_alert_stream(
