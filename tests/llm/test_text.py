@@ -263,6 +263,32 @@ def test_corpus_mix_keeps_every_document(spark, sizes):
     assert mixing.mix(docs).where("in_mix").count() == len(rows)
 
 
+@pytest.mark.parametrize("given", [False, True])
+def test_long_mix_of_uneven_weights_stays_within_a_block(spark, given):
+    sizes = {"a": 13_333, "b": 26_667, "c": 7, "d": 1_011, "e": 1, **{f"s{k}": 30 + k for k in range(8)}}
+    total = sum(sizes.values())
+    docs = spark.range(total).select(F.col("id").alias("doc_id"), F.element_at(
+        F.lit([s for s, n in sizes.items() for _ in range(n)]), (F.col("id") + 1).cast("int")).alias("source"))
+    weights = {s: float(n) for s, n in sizes.items()} if given else None
+    mixed = mixing.mix(docs, weights, block_rows=2, part_rows=3_000)
+    found = mixed.orderBy("mix_place").select("source", "mix_place", "mix_release", "mix_slot", "mix_deadline", "in_mix").collect()
+    # Targets given as fractions are met to 15 digits, which may leave the last slot but one empty.
+    assert len({r.mix_place for r in found}) == total and found[-1].mix_place < total + given
+    assert all(r.mix_release <= r.mix_slot < r.mix_deadline for r in found)
+    assert sum(r.in_mix for r in found) >= total - given
+    placed = dict.fromkeys(sizes, 0)
+    for row in found:
+        placed[row.source] += 1
+        if row.mix_place % 7 == 0:
+            assert all(abs(placed[s] - (row.mix_place + 1) * n / total) < 2 for s, n in sizes.items())
+
+
+def test_mix_of_many_sources(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 5_000).alias("source"))
+    found = mixing.mix(docs, block_rows=2).select("mix_place").collect()
+    assert sorted(r.mix_place for r in found) == list(range(20_000))
+
+
 def test_mix_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, None, None), (1, None, None, None), (None, None, None, "x")], DOCS)
     assert mixing.mix(docs).count() == 3
