@@ -50,8 +50,8 @@ class LanguageModel:
         """The likeliest language and how sure each of the two steps was of it (0 to 1)."""
         if not self.families:
             return UNDETERMINED, 0.0
-        grams = gram_buckets(text, 3, BITS)
-        margin = self.weights[:, grams].mean(axis=1) + self.bias if len(self.bias) else self.bias
+        grams = np.bincount(gram_buckets(text, 3, BITS), minlength=1 << BITS)
+        margin = self.weights @ (grams / grams.sum()).astype(np.float32) + self.bias
         sure = 1 / (1 + np.exp(-4 * np.clip(margin, -8, 8)))
         best = int(np.argmax(margin[: len(self.families)])) if len(self.families) > 1 else 0
         score = float(sure[best]) if len(self.families) > 1 else 1.0

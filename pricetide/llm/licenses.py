@@ -1,8 +1,9 @@
 """Licence detection by sentence rules.
 
 Known licence sentences are looked up in a text's normalised words, from one sentence or line end
-to another, whatever line breaks and punctuation lie between. The identifiers found, in their order, are then matched against an ordered list of licence rules; what a rule has
-matched is used up, so longer licences come before the shorter ones that share sentences.
+to another, whatever line breaks and punctuation lie between. The identifiers found, in their order,
+are then matched against an ordered list of licence rules; what a rule has matched is used up, so
+longer licences come before the shorter ones that share sentences.
 """
 
 from __future__ import annotations
@@ -12,8 +13,27 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: SPDX identifiers that a source file may carry.
+SPDX = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause",
+    "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-1.0", "EPL-2.0",
+    "GPL-2.0-only", "GPL-2.0-or-later", "GPL-2.0", "GPL-3.0-only", "GPL-3.0-or-later", "GPL-3.0", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-2.1", "LGPL-3.0-only", "LGPL-3.0-or-later", "LGPL-3.0",
+    "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "WTFPL", "Zlib",
+]
+
 #: Known licence sentences by identifier.
 SENTENCES = [
+    *[(f"spdx-{name}", f"SPDX-License-Identifier: {name}") for name in SPDX],
+    ("apache-2-title", "Apache License Version 2.0, January 2004"),
+    ("gpl-3-title", "GNU General Public License Version 3, 29 June 2007"),
+    ("gpl-2-title", "GNU General Public License Version 2, June 1991"),
+    ("lgpl-3-title", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("lgpl-2.1-title", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("agpl-3-title", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("mpl-2-title", "Mozilla Public License Version 2.0"),
+    ("epl-2-title", "Eclipse Public License - v 2.0"),
+    ("bsl-title", "Boost Software License - Version 1.0 - August 17th, 2003"),
     ("apache-2-ref", "Licensed under the Apache License, Version 2.0."),
     ("apache-2-the-license", 'Licensed under the Apache License, Version 2.0 (the "License");'),
     ("apache-2-compliance", "you may not use this file except in compliance with the License."),
@@ -63,8 +83,31 @@ SENTENCES = [
 OWNERS = r"neither the name of [^|]{1,200}(?:\|[^|]{1,200}){0,3}?[ |]nor the names of (?:its|their|the)[ |]contributors"
 OWNER = "neither the name of the copyright holder nor the names of its contributors"
 
+#: What may precede and follow a plain reference such as "licensed under the MIT License".
+LEAD_IN = r"(?<=\|)(?:this|the|all|our) [a-z0-9 ]{1,80}? (?:is|are) (?=(?:licensed|released|distributed)[ |]under[ |]the )"
+POINTER = r"[ |](?:please )?see(?: the)?(?: license| md| txt)+(?: file)?(?: for (?:more )?(?:details|information))?(?=\|)"
+
+#: Between the identifiers of an SPDX expression; each is then read as if it had a line of its own.
+SPDX_TAG = "spdx license identifier"
+SPDX_JOINT = rf" (?:or|and|with) (?<={SPDX_TAG}[ |][^|]{{1,200}})"
+
 #: Licences and the sentences they are made of, in the order in which the rules are tried.
 RULES = [
+    # Full texts end with the notice that they suggest for source files.
+    ("GPL-3.0", ["gpl-3-title", "gpl-free"]),
+    ("GPL-2.0", ["gpl-2-title", "gpl-2-free"]),
+    ("LGPL-2.1", ["lgpl-2.1-title", "lgpl-2.1-free"]),
+    ("AGPL-3.0", ["agpl-3-title", "agpl-3-free"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]),
+    ("LGPL-2.1", ["lgpl-2.1-title"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("BSL-1.0", ["bsl-title"]),
+    *[(name, [f"spdx-{name}"]) for name in SPDX],
     ("Apache-2.0", ["apache-2-the-license", "apache-2-compliance", "apache-2-copy"]),
     ("Apache-2.0", ["apache-2-the-license"]),
     ("Apache-2.0", ["apache-2-ref"]),
@@ -143,6 +186,8 @@ def scan_licenses(
     ends = F.concat(F.lit("|"), F.regexp_replace(text, r"(?<=[.:;])\s+|\n", "|"), F.lit("|"))
     words = F.regexp_replace(F.regexp_replace(ends, "[^a-z0-9|]+", " "), r" ?\|[ |]*", "|")
     words = F.regexp_replace(words, OWNERS, OWNER)
+    words = F.regexp_replace(F.regexp_replace(words, LEAD_IN, ""), POINTER, "")
+    words = F.regexp_replace(words, SPDX_JOINT, f"|{SPDX_TAG} ")
     matches = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
     found = F.transform(matches, lambda x: F.try_element_at(known, F.translate(x, "|", " ")))
     nothing = F.array().cast("array<string>")

@@ -57,13 +57,13 @@ def fit_toxicity(
     label_col: str = "toxic",
     id_col: str = "doc_id",
     per_label: int = 2000,
-    max_features: int = 20_000,
     min_texts: int = 5,
+    min_evidence: float = 2.0,
 ) -> ToxicityModel:
     """Train on at most ``per_label`` whole texts of each label (1 toxic, 0 clean).
 
-    Of the n-grams held by ``min_texts`` or more of these texts, the ``max_features`` that tell
-    the labels apart best take part. Labels other than 0 and 1 and rows without id or text teach
+    Every n-gram takes part that ``min_texts`` or more of these texts hold and whose log-ratio, times
+    the root of their number, is ``min_evidence`` or more: below that it may be chance. Labels other than 0 and 1 and rows without id or text teach
     nothing. With no text of one label the model scores every text 0.5, or 0 if none is toxic.
     """
     known = docs.where(F.col(text_col).isNotNull())
@@ -92,9 +92,8 @@ def fit_toxicity(
         rows.select("sample_label", F.explode("grams").alias("gram"))
         .groupBy("gram")
         .agg(F.count("*").alias("texts"), F.log(toxic / clean).alias("ratio"))
-        .where(F.col("texts") >= min_texts)
-        .orderBy(F.desc(F.abs("ratio") * F.sqrt("texts")), "gram")
-        .limit(max_features)
+        .where((F.col("texts") >= min_texts) & (F.abs("ratio") * F.sqrt("texts") >= min_evidence))
+        .orderBy("gram")
         .toArrow()
         .to_pandas()
     )

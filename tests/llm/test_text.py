@@ -235,6 +235,24 @@ version 2.1 of the License, or (at your option) any later version."""
     assert used >= {name for name, _ in licenses.SENTENCES} - {"apache-2-copy", "apache-2-compliance"}
 
 
+def test_tags_full_texts_and_plain_references(spark):
+    # The licences' own words; names of projects are made up.
+    gpl = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+"""
+    notice = dict(licenses.SENTENCES)["gpl-free"]
+    apache = "                                 Apache License\n                           Version 2.0, January 2004\n"
+    texts = ["// SPDX-License-Identifier: MIT\nint x;", "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */", apache, gpl,
+             f"{gpl}\nHow to apply these terms\n\n    {notice}\n", "This file is licensed under the MIT license.",
+             "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.",
+             "The license and the permit are with the office or the clerk."]
+    assert licenses_of(spark, texts) == [
+        ["MIT"], ["GPL-2.0-only", "MIT"], ["Apache-2.0"], ["GPL-3.0"], ["GPL-3.0"], ["MIT"], ["MIT"], []
+    ]
+
+
 def test_licenses_on_a_line_and_over_lines(spark):
     text = "A title\nReleased under the MIT License.\nMore words here. This Source Code Form is subject to\nthe terms of the Mozilla Public License, v. 2.0."
     assert licenses_of(spark, [text]) == [["MIT", "MPL-2.0"]]
