@@ -17,6 +17,7 @@ from pricetide.operators import (
     approx,
     basket,
     cleaning,
+    drivers,
     indices,
     markets,
     models,
@@ -194,6 +195,20 @@ def index_long(spark: SparkSession, folder: str) -> DataFrame:
     return _index_long(spark, folder)
 
 
+def all_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """All index levels and the top movers (``index_type`` ``top_mover``) in one long table."""
+    found = _indices(spark, folder, shared=True)
+    movers = found["top"].select(
+        "date",
+        F.lit("top_mover").alias("index_type"),
+        F.col("sku_id").alias("dimension_value"),
+        F.col("index").alias("index_value"),
+        "change_pct",
+        F.col("base_price").alias("base_value"),
+    )
+    return reports.index_long(found["overall"], found["category"], found["sku"]).unionByName(movers)
+
+
 def index_range(spark: SparkSession, folder: str) -> DataFrame:
     """Days, lowest and highest value of the overall index."""
     return reports.index_range(_indices(spark, folder)["overall"])
@@ -648,6 +663,21 @@ def weekly_multilateral_index(spark: SparkSession, folder: str) -> DataFrame:
     return multilateral.weekly_multilateral_index(_clean(spark, folder))
 
 
+def _sku_parts(spark: SparkSession, folder: str) -> DataFrame:
+    rows = indices.sku_index_rows(_summaries(spark, folder)[0], BASE_DATE)
+    return drivers.sku_parts(rows).checkpoint()
+
+
+def overall_index_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's change of the overall index by category: prices, mix and SKUs without a base."""
+    return drivers.index_drivers(_sku_parts(spark, folder))
+
+
+def overall_index_std_error(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall index per day with its standard error over the choice of SKUs."""
+    return drivers.index_std_error(_sku_parts(spark, folder))
+
+
 def index_revision_run(spark: SparkSession, folder: str) -> DataFrame:
     """The overall index as it was known up to five days after each quote day."""
     return revisions.index_revisions(read_price_quotes(spark, folder), BASE_DATE)

@@ -186,6 +186,10 @@ SELECT date, 'category', category, index, change_pct, 100.0 FROM category_index
 UNION ALL
 SELECT date, 'sku', sku_id, index, change_pct, base_price FROM sku_index"""
 
+ALL_INDICES = INDEX_LONG + f"""
+UNION ALL
+SELECT date, 'top_mover', sku_id, index, change_pct, base_price FROM ({TOP_MOVERS})"""
+
 CATEGORY_DAILY_REPORT = _CHAIN + """
 SELECT c.date, c.category, c.index, c.change_pct, d.sku_count, d.total_sales, d.avg_price
 FROM category_index c LEFT JOIN category_daily d USING (date, category)"""

@@ -36,8 +36,8 @@ def append_new_days(
     Returns the SKU history.
     """
     new = raw.filter(parse_quote_day("date") >= F.lit(cutoff).cast("date"))
-    sku, cat, ovr = summaries.summarize(cleaning.clean_quotes(new))
-    write_summaries(sku, cat, ovr, root)
+    sku = summaries.sku_daily(cleaning.clean_quotes(new)).checkpoint()
+    write_summaries(sku, summaries.category_daily(sku), summaries.overall_daily(sku), root)
     return read_summary(spark, root, "sku_daily")
 
 

@@ -25,6 +25,7 @@ CASES = {
     "daily_report": (jobs.daily_report, sql.DAILY_REPORT),
     "quote_totals": (jobs.quote_totals, sql.QUOTE_TOTALS),
     "index_long": (jobs.index_long, sql.INDEX_LONG),
+    "all_indices": (jobs.all_indices, sql.ALL_INDICES),
     "category_daily_report": (jobs.category_daily_report, sql.CATEGORY_DAILY_REPORT),
     "index_range": (jobs.index_range, sql.INDEX_RANGE),
     "overview": (jobs.overview, sql.OVERVIEW),
