@@ -37,6 +37,7 @@ DAY_SIZED = {
     "category_ranking", "category_top_skus", "quote_totals", "sku_coverage", "audit_quotes",
     "basket_index_change", "quote_calendar", "category_price_elasticity",
     "basket_contributions", "basket_file_audit", "weekly_multilateral_index",
+    "all_indices", "overall_index_drivers",
 }
 
 
