@@ -209,6 +209,17 @@ def test_a_dominant_sku_day_is_spread_over_tasks(spark):
     assert "skew=true" in plan
 
 
+def test_quotes_are_shuffled_once_up_to_the_sku_summary(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sku = summaries.sku_daily(cleaning.clean_quotes(quotes(spark, [{}])))
+        plan = sku._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The quotes, their distinct prices and the medians.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_quarantine_and_clean_partition_the_raw_rows(spark, odd):
     from pricetide.sources import read_price_quotes
 
