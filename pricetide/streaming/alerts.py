@@ -1,40 +1,49 @@
-"""Alerts on a stream of quotes, with the last price of every listing as keyed state."""
+"""Alerts on a stream of quotes, with the last price of every listing stored after each micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricetide.operators import cleaning
 
 LISTING = ["sku_id", "platform", "shop_id"]
 FOLLOWED = (
-    "quote_id bigint, date date, sku_id string, platform string, shop_id string, prev_price double, price double"
+    "quote_id bigint, date date, sku_id string, platform string, shop_id string, prev_price double, price double, "
+    "alert boolean, latest boolean"
 )
 
 
-def follow_listing(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Each new quote of a listing beside the price before it; the state is the latest quote.
+class ListingFollower:
+    """``foreachBatch`` handler that compares each quote with the one before it of its listing.
 
-    Copies of a quote count once, also when a batch ends between them.
+    A micro-batch stores, in one table and under its own number, its alerts and the latest quote of
+    every listing so far. The next one starts from those; a replay replaces them.
     """
-    last_id, last_price = state.get if state.exists else (None, None)
-    quotes = pd.concat(batches).drop_duplicates("quote_id").sort_values("quote_id")
-    if last_id is not None:
-        quotes = quotes[quotes.quote_id > last_id]
-    if not len(quotes):
-        return
-    state.update((int(quotes.quote_id.iloc[-1]), float(quotes.price.iloc[-1])))
-    quotes["prev_price"] = quotes.price.shift(fill_value=last_price if last_id is not None else float("nan"))
-    quotes = quotes[quotes.prev_price.notna()]
-    if len(quotes):
-        yield quotes[["quote_id", "date", *LISTING, "prev_price", "price"]]
+
+    def __init__(self, root: str, jump: str):
+        self.out = f"{root}/price_alerts"
+        self.jump = F.lit(Decimal(jump))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        columns = ["quote_id", "date", *LISTING, "price"]
+        quotes = cleaning.valid_quotes(batch).where("shop_id is not null").select(*columns, F.lit(True).alias("new"))
+        if batch_id:
+            stored = batch.sparkSession.read.schema(FOLLOWED).parquet(f"{self.out}/batch={batch_id - 1}")
+            quotes = quotes.unionByName(stored.where("latest").select(*columns, F.lit(False).alias("new")))
+        # The stored quote comes first. Copies of a quote count once, also when a batch ends between them.
+        arrival = Window.partitionBy(*LISTING).orderBy("new", "quote_id")
+        counted = quotes.withColumn("_seen", F.max("quote_id").over(arrival.rowsBetween(Window.unboundedPreceding, -1)))
+        counted = counted.where("_seen is null or quote_id > _seen")
+        price, before = (F.col(c).cast("decimal(18,6)") for c in ("price", "prev_price"))
+        followed = counted.withColumns(
+            {"prev_price": F.lag("price").over(arrival), "latest": F.lead("quote_id").over(arrival).isNull()}
+        ).withColumn("alert", F.coalesce(F.abs(price - before) >= before * self.jump, F.lit(False)))
+        kept = followed.where("alert or latest").select("quote_id", "date", *LISTING, "prev_price", "price", "alert", "latest")
+        kept.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id}")
 
 
 def start_price_alert_stream(
@@ -44,30 +53,20 @@ def start_price_alert_stream(
 
     A listing is one shop's offer of a SKU. Quotes arrive in order of ``quote_id``; those with a quote
     day, a positive price, valid sales, a name and a shop count, however late they are. The jump is
-    reckoned on decimal prices, so exactly one half raises an alert. Spark keeps one quote per listing
-    as state and commits it with the alerts, so a restart neither loses nor repeats any.
+    reckoned on decimal prices, so exactly one half raises an alert. A restart neither loses nor
+    repeats any.
     """
-    valid = cleaning.valid_quotes(stream).where("shop_id is not null")
-    followed = (
-        valid.select("quote_id", "date", *LISTING, "price")
-        .groupBy(*LISTING)
-        .applyInPandasWithState(
-            follow_listing, FOLLOWED, "quote_id bigint, price double", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    price, before = (F.col(c).cast("decimal(18,6)") for c in ("price", "prev_price"))
-    alerts = followed.where(F.abs(price - before) >= before * F.lit(Decimal(jump))).withColumn(
-        "change_pct", (F.col("price") / F.col("prev_price") - 1) * 100
-    )
     return (
-        alerts.writeStream.format("parquet")
-        .option("path", f"{root}/price_alerts")
+        stream.writeStream.foreachBatch(ListingFollower(root, jump))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def price_alerts_output(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/price_alerts")
+    followed = spark.read.schema(FOLLOWED).parquet(f"{root}/price_alerts")
+    return followed.where("alert").select(
+        "quote_id", "date", *LISTING, "prev_price", "price",
+        ((F.col("price") / F.col("prev_price") - 1) * 100).alias("change_pct"),
+    )
