@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -115,7 +116,10 @@ def test_csv_files_fill_six_tables(spark, tmp_path):
     (tmp_path / "in" / "part").mkdir(parents=True)
     (tmp_path / "in" / "b.csv").write_text("\n".join([header, *lines]))
     (tmp_path / "in" / "part" / "a.csv").write_text("﻿" + swapped + "\n4,B,20,2024-3-1,1,b,C,D,E,P,S\n")
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
     found = warehouse_run.csv_to_warehouse(spark, str(tmp_path / "in"), str(tmp_path / "out"), BASE).collect()
+    assert set(checkpoints.glob("rdd-*")) <= before  # uncompressed copies of the rows
     got = {(r.table_name, r.month): (r.rows, r.avg_value, r.total_sales) for r in found}
     march, april = "202403", "202404"
     assert got == {
@@ -141,3 +145,12 @@ def test_price_alerts_for_any_cut_into_batches(spark, tmp_path):
             alerts.start_price_alert_stream(stream, root, f"{root}/ckpt").awaitTermination()
         found.append(sorted((r.quote_id, r.prev_price, r.price) for r in alerts.price_alerts_output(spark, root).collect()))
     assert found[0] == found[1] == [(3, 10.0, 5.0), (5, 7.49, 11.24), (7, 11.24, 0.3), (8, 0.3, 0.15)]
+
+
+def test_a_replayed_batch_repeats_no_alert(spark, tmp_path):
+    follower = alerts.ListingFollower(str(tmp_path), "0.5")
+    first, second = (quotes(spark, [{"quote_id": k, "price": p}]) for k, p in ((1, 10.0), (2, 5.0)))
+    for number, batch in ((0, first), (1, second), (1, second), (2, second)):
+        follower(batch, number)
+    found = alerts.price_alerts_output(spark, str(tmp_path)).collect()
+    assert [(r.quote_id, r.prev_price, r.price, r.change_pct) for r in found] == [(2, 10.0, 5.0, -50.0)]
