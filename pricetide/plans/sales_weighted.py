@@ -111,7 +111,8 @@ def write_layers(
     stored = read_clean_layer(spark, root, keep_dt=True)
     if selected is not None:
         stored = stored.withColumn("_day", F.col("dt")).filter(selected).drop("_day")
-    stored = stored.drop("dt")
+    # Clean SKU-days have one row per shop listing, so one shuffle serves the distinct shops as well.
+    stored = stored.drop("dt").repartition("date", "sku_id")
     write_daily_partitions(
         summaries.sku_daily(stored), layer_path(root, "sku_daily"), fmt="parquet", observation=obs["sku_daily"]
     )

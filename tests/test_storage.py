@@ -45,6 +45,12 @@ def test_daily_partitions_replace_only_written_days(spark, sf0001, tmp_path):
     assert not os.path.exists(empty) or _days(empty) == []
 
 
+def test_stored_quote_layers_are_compressed(spark, sf0001, tmp_path):
+    sinks.write_daily_partitions(jobs.clean_quotes(spark, sf0001), str(tmp_path / "clean"))
+    files = [f.name for f in (tmp_path / "clean").glob("dt=*/part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+
+
 def test_json_feeds_keep_nulls_and_text(spark, sf0001, tmp_path):
     si = jobs.sku_index(spark, sf0001)
     path = str(tmp_path / "sku")
