@@ -187,7 +187,7 @@ def publish_indices(
     run_together(
         lambda: write_json_array(oi, layer_path(feeds, "overall_index")),
         lambda: write_json_records(ci, layer_path(feeds, "category_index")),
-        lambda: write_json_records(si, layer_path(feeds, "sku_index")),
+        lambda: write_json_records(si, layer_path(feeds, "sku_index"), compression="gzip"),
         lambda: write_json_records(top, layer_path(feeds, "top_movers")),
         lambda: write_json_array(report, layer_path(feeds, "daily_report")),
     )

@@ -18,6 +18,7 @@ from pricetide.sinks import files as sinks
 from pricetide.sinks.warehouse import load_monthly_table
 from pricetide.sources import read_price_quotes
 from pricetide.sources.csv import read_master_gbk, read_quotes_csv
+from tests.quotes import quotes
 
 
 def _days(path):
@@ -190,3 +191,10 @@ def test_price_files_take_date_from_name(spark, tmp_path):
         ("2024-03-01", 1, 11.0),
         ("2024-03-02", 1, 12.0),
     ]
+
+
+def test_the_published_sku_feed_is_compressed(spark, tmp_path):
+    sales_weighted.run_sales_weighted(spark, quotes(spark, [{}]), str(tmp_path), "2024-03-01")
+    files = [f.name for f in (tmp_path / "feeds" / "sku_index").glob("part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert spark.read.json(str(tmp_path / "feeds" / "sku_index")).first().date == "2024-03-01"
