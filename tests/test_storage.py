@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -198,3 +199,10 @@ def test_the_published_sku_feed_is_compressed(spark, tmp_path):
     files = [f.name for f in (tmp_path / "feeds" / "sku_index").glob("part-*")]
     assert files and all(name.endswith(".json.gz") for name in files)
     assert spark.read.json(str(tmp_path / "feeds" / "sku_index")).first().date == "2024-03-01"
+
+
+def test_gzipped_quote_files_are_read_beside_plain_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("quote_id,sku_id\n1,A\n2,B\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"sku_id,quote_id\nC,3\nD,4\n"))
+    found = read_quotes_csv(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.quote_id, r.sku_id) for r in found] == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
