@@ -18,6 +18,7 @@ from pricetide.operators import cleaning, summaries
 from pricetide.plans.layers import layer_path, read_layer, read_summary, stored_days
 from pricetide.schemas import SKU_DAILY
 from pricetide.sinks.files import clear_days, write_daily_partitions
+from pricetide.storage import stored
 
 
 def write_summaries(sku: DataFrame, cat: DataFrame, ovr: DataFrame, root: str) -> None:
@@ -36,7 +37,7 @@ def append_new_days(
     Returns the SKU history.
     """
     new = raw.filter(parse_quote_day("date") >= F.lit(cutoff).cast("date"))
-    sku = summaries.sku_daily(cleaning.clean_quotes(new)).checkpoint()
+    sku = stored(summaries.sku_daily(cleaning.clean_quotes(new)), "new_days")
     write_summaries(sku, summaries.category_daily(sku), summaries.overall_daily(sku), root)
     return read_summary(spark, root, "sku_daily")
 

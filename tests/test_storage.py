@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide import jobs
+from pricetide import jobs, storage
 from pricetide.operators import cleaning, indices, summaries
 from pricetide.plans import daily_load, sales_weighted
 from pricetide.plans.layers import CLEAN_SCHEMA, read_summary
@@ -206,3 +206,10 @@ def test_gzipped_quote_files_are_read_beside_plain_ones(spark, tmp_path):
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"sku_id,quote_id\nC,3\nD,4\n"))
     found = read_quotes_csv(spark, str(tmp_path)).orderBy("seq").collect()
     assert [(r.quote_id, r.sku_id) for r in found] == [(1, "A"), (2, "B"), (3, "C"), (4, "D")]
+
+
+def test_stored_rows_are_read_back_from_parquet(spark):
+    rows = quotes(spark, [{}, {"price": None}])
+    kept = storage.stored(rows, "quotes")
+    assert kept.schema == rows.schema and kept.exceptAll(rows).isEmpty() and kept.count() == 2
+    assert all(name.endswith(".parquet") for name in kept.inputFiles())
