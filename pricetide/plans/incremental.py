@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.dates import parse_quote_day
@@ -42,14 +42,15 @@ def append_new_days(
     return read_summary(spark, root, "sku_daily")
 
 
+def is_late() -> Column:
+    """Whether a quote was collected on a calendar day after its quote day; never null."""
+    day = parse_quote_day("date")
+    return day.isNotNull() & F.col("collect_time").isNotNull() & (F.to_date("collect_time") > day)
+
+
 def late_rows(raw: DataFrame) -> DataFrame:
     """Quotes collected on a calendar day after their quote day."""
-    day = parse_quote_day("date")
-    return raw.filter(
-        day.isNotNull()
-        & F.col("collect_time").isNotNull()
-        & (F.to_date("collect_time") > day)
-    )
+    return raw.filter(is_late())
 
 
 def merge_late_quotes(
