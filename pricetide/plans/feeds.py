@@ -13,12 +13,13 @@ from pricetide.sinks.files import write_json_records
 
 
 def publish_feeds(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write every feed as JSON records below ``root``, replacing earlier ones, and read them back.
+    """Write every feed as gzipped JSON records below ``root``, replacing earlier ones, and read them back.
 
     Returns one row per feed: its number of ``records``, the names of their ``fields`` and the first
     and last date. The feeds are written as concurrent jobs; none is confirmed unless all succeed.
     """
-    run_together(*[partial(write_json_records, df, layer_path(root, name)) for name, df in feeds.items()])
+    write = partial(write_json_records, compression="gzip")
+    run_together(*[partial(write, df, layer_path(root, name)) for name, df in feeds.items()])
     return reduce(DataFrame.unionAll, [confirm_feed(spark, name, layer_path(root, name)) for name in feeds])
 
 
