@@ -36,6 +36,7 @@ from pricetide.sinks.files import (
     write_json_array,
     write_json_records,
 )
+from pricetide.storage import shuffles_released
 
 
 def run_together(*actions: Callable[[], None]) -> None:
@@ -101,10 +102,10 @@ def write_layers(
     obs = {name: Observation(name) for name in ("raw", "clean", "sku_daily", "category_daily", "overall_daily")}
 
     clean = cleaning.clean_quotes(parsed.drop("_day"))
-    run_together(
-        lambda: write_daily_partitions(parsed, layer_path(root, "raw"), day="_day", observation=obs["raw"]),
-        lambda: write_daily_partitions(clean, layer_path(root, "clean"), observation=obs["clean"]),
-    )
+    # One after the other, so that only one of them has its shuffle files on disk.
+    with shuffles_released(spark):
+        write_daily_partitions(parsed, layer_path(root, "raw"), day="_day", observation=obs["raw"])
+        write_daily_partitions(clean, layer_path(root, "clean"), observation=obs["clean"])
 
     # Summaries come from the stored clean layer, read back for the written
     # days only (partition pruning), so cleaning is not computed twice.
@@ -113,9 +114,9 @@ def write_layers(
         stored = stored.withColumn("_day", F.col("dt")).filter(selected).drop("_day")
     # Clean SKU-days have one row per shop listing, so one shuffle serves the distinct shops as well.
     stored = stored.drop("dt").repartition("date", "sku_id")
-    write_daily_partitions(
-        summaries.sku_daily(stored), layer_path(root, "sku_daily"), fmt="parquet", observation=obs["sku_daily"]
-    )
+    sku = summaries.sku_daily(stored)
+    with shuffles_released(spark):
+        write_daily_partitions(sku, layer_path(root, "sku_daily"), fmt="parquet", observation=obs["sku_daily"])
     # Category and market summaries derive from the stored SKU summary of the
     # written days, which is far smaller than the clean quotes.
     sku = read_layer(spark, root, "sku_daily", SUMMARY_SCHEMAS["sku_daily"], "parquet", keep_dt=True)
@@ -174,7 +175,9 @@ def publish_indices(
             f"the stored SKU history has no rows on the base date {base_date}"
         )
     si_path = layer_path(root, "sku_index")
-    indices.sku_index_rows(sku, base_date).write.mode("overwrite").parquet(si_path)
+    index_rows = indices.sku_index_rows(sku, base_date)
+    with shuffles_released(spark):
+        index_rows.write.mode("overwrite").parquet(si_path)
     rows = spark.read.parquet(si_path)
     si = rows.drop(indices.PRIMARY)
     ci_weighted = indices.category_index(rows)

@@ -6,6 +6,7 @@ import datetime as dt
 import gzip
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +214,19 @@ def test_stored_rows_are_read_back_from_parquet(spark):
     kept = storage.stored(rows, "quotes")
     assert kept.schema == rows.schema and kept.exceptAll(rows).isEmpty() and kept.count() == 2
     assert all(name.endswith(".parquet") for name in kept.inputFiles())
+
+
+def test_shuffle_files_go_with_the_write_that_made_them(spark, tmp_path):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for k in range(blocks.getAllFiles().size()) if (name := blocks.getAllFiles().apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    with storage.shuffles_released(spark):
+        spark.range(1000).repartition(4, "id").write.parquet(str(tmp_path / "rows"))
+    deadline = time.monotonic() + 20  # Spark deletes them in the background
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
