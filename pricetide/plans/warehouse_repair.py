@@ -16,16 +16,38 @@ from pricetide.sinks.warehouse import clear_months, load_monthly_table, read_mon
 COMPUTED = "avg_price"
 
 
+def _checksums(rows: DataFrame) -> DataFrame:
+    """Per month: its rows, and the sums of both halves of their 64-bit hashes, in any order."""
+    columns = [c for c in rows.columns if c != "month"]
+    # A hash passes over nulls, so it also gets which columns are null.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    return rows.groupBy("month").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.shiftright(row, 32)).alias("high"),
+        F.sum(row.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
+    )
+
+
 def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """``(month, rows_before, rows_expected, wrong)`` for every month that either side has.
 
-    A month is right if both sides hold the same rows equally often, in any order; computed means may
-    differ by one part in 10⁹. Equal rows are counted before they are shuffled.
+    A month is right if both sides hold the same rows equally often, in any order. Tables of quotes
+    are compared by checksums of their months, so no quote is shuffled. Computed means may differ by
+    one part in 10⁹, which no checksum allows for: tables with them are compared row by row.
     """
+    if COMPUTED not in expected.columns:
+        before = _checksums(stored.select("month", *expected.columns)).alias("before")
+        after = _checksums(expected.withColumn("month", month_key("date"))).alias("after")
+        same = [F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in ("rows", "high", "low")]
+        return before.join(after, F.col("before.month").eqNullSafe(F.col("after.month")), "full").select(
+            F.coalesce("before.month", "after.month").alias("month"),
+            F.coalesce("before.rows", F.lit(0)).alias("rows_before"),
+            F.coalesce("after.rows", F.lit(0)).alias("rows_expected"),
+            (~(same[0] & same[1] & same[2])).alias("wrong"),
+        )
     exact = [c for c in expected.columns if c != COMPUTED]
-    value = F.col(COMPUTED) if COMPUTED in expected.columns else F.lit(None).cast("double")
     sides = [
-        df.select("month", *exact, value.alias("_value"), F.lit(side).alias("_side"))
+        df.select("month", *exact, F.col(COMPUTED).alias("_value"), F.lit(side).alias("_side"))
         for side, df in (("stored", stored), ("expected", expected.withColumn("month", month_key("date"))))
     ]
 
@@ -36,16 +58,12 @@ def compare_months(stored: DataFrame, expected: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(F.col("_side") == side, F.col("_value"))))
 
     close = F.zip_with("_stored", "_expected", lambda a, b: F.abs(a - b) <= F.abs(b) * 1e-9)
-    differs = F.col("stored") != F.col("expected")
-    aggregates = [rows("stored"), rows("expected")]
-    if COMPUTED in expected.columns:
-        aggregates += [values("stored").alias("_stored"), values("expected").alias("_expected")]
-        differs = differs | ~F.coalesce(F.forall(close, lambda same: same), F.lit(False))
+    differs = (F.col("stored") != F.col("expected")) | ~F.coalesce(F.forall(close, lambda same: same), F.lit(False))
     return (
         sides[0]
         .unionByName(sides[1])
         .groupBy("month", *exact)
-        .agg(*aggregates)
+        .agg(rows("stored"), rows("expected"), values("stored").alias("_stored"), values("expected").alias("_expected"))
         .groupBy("month")
         .agg(
             F.sum("stored").alias("rows_before"),
