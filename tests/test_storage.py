@@ -230,3 +230,31 @@ def test_shuffle_files_go_with_the_write_that_made_them(spark, tmp_path):
         time.sleep(0.2)
     assert not left
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def _kept_shuffle_bytes(spark, job):
+    """Bytes of shuffle files that ``job`` leaves behind."""
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = blocks.getAllFiles()
+        found = [files.apply(k) for k in range(files.size())]
+        return {f.getName(): f.length() for f in found if f.getName().startswith("shuffle_")}
+
+    before = shuffled()
+    job()
+    time.sleep(2)  # Spark deletes them in the background
+    return sum(size for name, size in shuffled().items() if name not in before)
+
+
+def test_a_resumed_load_keeps_no_shuffled_quotes(spark, sf0001, tmp_path):
+    raw = read_price_quotes(spark, sf0001)
+    days = daily_load.pending_days(spark, raw, str(tmp_path / "load"))
+
+    def load():
+        daily_load.load_days(spark, raw, str(tmp_path / "load"), jobs.BASE_DATE, days=days[:10], publish=False)
+        daily_load.load_days(spark, raw, str(tmp_path / "load"), jobs.BASE_DATE, publish=False)
+
+    once = _kept_shuffle_bytes(spark, lambda: raw.repartition(8, "quote_id").write.parquet(str(tmp_path / "rows")))
+    kept = _kept_shuffle_bytes(spark, load)
+    assert kept < once / 10, (kept, once)
